@@ -59,7 +59,7 @@ def time_seconds(time_raw: str | Column = "time_raw") -> Column:
 def race_date(date_raw: str | Column = "date_raw") -> Column:
     """Calendar date from 'd MMMM yyyy'; impossible dates and other text give null."""
     c = _col(date_raw)
-    return F.when(c.rlike(_DATE_SHAPE), F.try_to_date(c, F.lit("d MMMM yyyy")))
+    return F.when(c.rlike(_DATE_SHAPE), F.try_to_date(c, "d MMMM yyyy"))
 
 
 def rider_key(fullname: str | Column = "fullname", birthdate: str | Column = "birthdate") -> Column:
