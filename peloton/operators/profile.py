@@ -57,13 +57,12 @@ def column_list(df: DataFrame, names: list[str]) -> DataFrame:
 
 def table_shape(df: DataFrame) -> DataFrame:
     """(column, position, type, n_rows, n_cols): one row per column, one row count."""
-    spark = df.sparkSession
-    meta = spark.createDataFrame(
-        [(f.name, i + 1, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)],
-        "column string, position int, type string")
+    meta = F.array(*[F.struct(F.lit(f.name).alias("column"), F.lit(i + 1).alias("position"),
+                              F.lit(f.dataType.simpleString()).alias("type"))
+                     for i, f in enumerate(df.schema.fields)])
     n = df.agg(F.count(F.lit(1)).alias("n_rows"))
-    return meta.crossJoin(n).select("column", "position", "type", "n_rows",
-                                    F.lit(len(df.columns)).alias("n_cols"))
+    return n.select(F.explode(meta).alias("m"), "n_rows").select(
+        "m.column", "m.position", "m.type", "n_rows", F.lit(len(df.columns)).alias("n_cols"))
 
 
 def unpivot_values(df: DataFrame, cols: list[str], cast: str = "double",
