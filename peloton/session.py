@@ -14,6 +14,9 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+# Layout version of the stored state; a change of layout starts fresh state.
+STATE_VERSION = 1
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by the session."""
@@ -40,7 +43,18 @@ def work_dir(spark: SparkSession, source_dir: str, *parts: str) -> str:
     different inputs never share state.
     """
     key = hashlib.md5(os.path.abspath(source_dir).encode()).hexdigest()[:12]
-    return "/".join([shared_dir(spark), "peloton", key, *parts])
+    return "/".join([shared_dir(spark), "peloton", f"v{STATE_VERSION}", key, *parts])
+
+
+def run_dir(spark: SparkSession, source_dir: str, *parts: str) -> str:
+    """A folder for artefacts of this Spark application (models, scored rows).
+
+    Scoped by application id so a later application never reads artefacts
+    fitted by an earlier one; restartable state uses :func:`work_dir`.
+    """
+    sc = getattr(spark, "sparkContext", None)
+    app = sc.applicationId if sc is not None else spark.conf.get("spark.app.id", "app")
+    return work_dir(spark, source_dir, "runs", app, *parts)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
