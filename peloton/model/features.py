@@ -22,14 +22,14 @@ RIDER_ATTRS = ["height", "weight"] + list(schemas.PPS_KEYS.values()) + list(sche
 
 
 def training_rows(results: DataFrame, riders_expanded: DataFrame, n: int = 30,
-                  keep: list[str] | None = None) -> DataFrame:
+                  keep: list[str] | None = None, seasons: DataFrame | None = None) -> DataFrame:
     """(season, source_row, rider_id, label, 17 features) plus any ``keep`` columns.
 
     ``results`` carries ``season``; ``riders_expanded`` carries rider_id,
     fullname and the expanded dictionary values as doubles.
     """
     keep = keep or []
-    hist = H.history_features(results.where(F.col("rider").isNotNull()))
+    hist = H.history_features(results.where(F.col("rider").isNotNull()), seasons=seasons)
     finishers = hist.where(is_plain_number("rank_raw"))
     joined = enrich_results(finishers, riders_expanded, ["rider_id", *RIDER_ATTRS])
     pos = position("rank_raw")

@@ -69,16 +69,19 @@ def lagged_totals(totals: DataFrame, lags: int = 3, step_col: str = "season_idx"
 
 
 def history_features(results: DataFrame, lags: int = 3, by: str = "position",
-                     require_all: bool = True, value: str = "points") -> DataFrame:
+                     require_all: bool = True, value: str = "points",
+                     seasons: DataFrame | None = None) -> DataFrame:
     """Add ``sumres_1..lags``: the rider's totals in each of the previous seasons.
 
     ``by='position'`` steps over the seasons present; ``by='calendar'``
     steps over calendar years, so a missing year yields no total.  With
     ``require_all`` rows lacking any lag are dropped (inner-join semantics).
+    ``seasons`` overrides the (season, season_idx) table when ``results``
+    holds only part of the data (for example a subset of riders).
     """
     totals = season_totals(results, value)
     if by == "position":
-        idx = season_index(results)
+        idx = seasons if seasons is not None else season_index(results)
         totals = totals.join(idx, "season")
         rows = results.join(idx, "season")
         step = "season_idx"
