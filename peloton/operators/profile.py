@@ -135,12 +135,16 @@ def distinct_counts(df: DataFrame, cols: list[str] | None = None,
 
 def approx_distinct_counts(df: DataFrame, cols: list[str] | None = None,
                            rsd: float = 0.01) -> DataFrame:
-    """(column, n_distinct) estimated with HyperLogLog++ in a single aggregate."""
+    """(column, n_distinct) estimated with HyperLogLog++ (relative std. error ``rsd``).
+
+    Values are unpivoted so each column keeps one sketch per group; partial
+    sketches merge across tasks, so memory stays fixed whatever the size.
+    """
     cols = cols if cols is not None else string_columns(df)
-    wide = df.agg(*[F.approx_count_distinct(q(c), rsd).alias(f"d{i}") for i, c in enumerate(cols)])
-    return wide.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(f"d{i}").cast("bigint").alias("n_distinct"))
-        for i, c in enumerate(cols)])).alias("s")).select("s.*")
+    per = unpivot_values(df, cols, cast="string").groupBy("column").agg(
+        F.approx_count_distinct("value", rsd).alias("n_distinct"))
+    return (column_list(df, cols).join(per, "column", "left").orderBy("position")
+            .select("column", F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct")))
 
 
 def top_values(counts: DataFrame, k: int) -> DataFrame:
