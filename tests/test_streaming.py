@@ -66,3 +66,23 @@ def test_season_points_with_late_rows(spark):
     joined = got.join(want, ["season", "rider"], "full")
     assert joined.where(F.col("points").isNull() | F.col("want").isNull()).count() == 0
     assert joined.where(F.abs(F.col("points") - F.col("want")) > 1e-9).count() == 0
+
+
+def test_live_scores_rescore_on_late_rows(spark):
+    from peloton.model import features as MF
+    from peloton.model import logistic as LR
+    from peloton.plans.inputs import results, riders_expanded
+
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    table = MF.training_rows(results(spark, src), riders_expanded(spark, src))
+    model = LR.fit(table)
+    folder, chunks = landing(spark, src, 3)
+    root = tempfile.mkdtemp(prefix="scores-")
+    # Newest rows first, so later batches carry late rows that change earlier history.
+    for i, chunk in enumerate(reversed(chunks)):
+        drop_file(chunk, folder, i)
+        got = S.live_scores(spark, folder, root, model, riders_expanded(spark, src), files_per_trigger=1)
+    want = LR.score(model, table, MF.KEY_COLUMNS, label=None).dropDuplicates(MF.KEY_COLUMNS)
+    joined = got.join(want.withColumnRenamed("p1", "want"), MF.KEY_COLUMNS, "full")
+    assert joined.where(F.col("p1").isNull() | F.col("want").isNull()).count() == 0
+    assert joined.where(F.abs(F.col("p1") - F.col("want")) > 1e-12).count() == 0
