@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from peloton.operators.quantiles import exact_quantiles
+from peloton.operators.quantiles import binned_stats, exact_quantiles, moments
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                  T.DoubleType, T.DecimalType)
@@ -82,39 +82,35 @@ def describe_numeric(df: DataFrame, cols: list[str] | None = None, exact: bool =
                      accuracy: int = 10000) -> DataFrame:
     """count, mean, sample std, min, quartiles (linear interpolation) and max per column.
 
-    ``exact=False`` swaps the quartiles for ``percentile_approx`` (rank error
-    at most n/accuracy) and saves two passes over the data.
+    The exact path scans the data twice: one aggregate per (column, value
+    bin) gives the moments and the rank index, and a second pass reads only
+    the bins holding the quartiles.  ``exact=False`` uses a quantile sketch
+    (rank error at most n/accuracy) in a single aggregate.
     """
     cols = cols if cols is not None else numeric_columns(df)
+    schema = ("column string, count bigint, mean double, std double, min double, "
+              "p25 double, p50 double, p75 double, max double")
     if not cols:
-        return df.sparkSession.createDataFrame(
-            [], "column string, count bigint, mean double, std double, min double, "
-                "p25 double, p50 double, p75 double, max double")
-    aggs = []
-    for i, c in enumerate(cols):
-        x = q(c).cast("double")
-        x = F.when(~F.isnan(x), x)
-        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
-                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
-    wide = df.agg(*aggs)
-    long = wide.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(f"n{i}").alias("count"), F.col(f"m{i}").alias("mean"),
-                 F.col(f"s{i}").alias("std"), F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max"))
-        for i, c in enumerate(cols)])).alias("s")).select("s.*")
+        return df.sparkSession.createDataFrame([], schema)
+    order = column_list(df, cols)
     values = unpivot_values(df, cols)
     if exact:
-        quart = exact_quantiles(values, ["column"], "value", [0.25, 0.5, 0.75]).select(
+        bins = binned_stats(values, ["column"], "value")
+        stats = moments(bins, ["column"])
+        quart = exact_quantiles(values, ["column"], "value", [0.25, 0.5, 0.75], bins=bins).select(
             "column", F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75"))
+        joined = stats.join(quart, "column")
     else:
-        quart = values.where(~F.isnan("value")).groupBy("column").agg(
-            F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("_p")).select(
-            "column", F.col("_p")[0].alias("p25"), F.col("_p")[1].alias("p50"),
-            F.col("_p")[2].alias("p75"))
-    order = column_list(df, cols)
-    return (long.join(quart, "column", "left").join(order, "column")
-                .orderBy("position")
-                .select("column", F.col("count").cast("bigint").alias("count"), "mean", "std",
-                        "min", "p25", "p50", "p75", "max"))
+        x = F.when(~F.isnan("value"), F.col("value"))
+        joined = values.groupBy("column").agg(
+            F.count(x).alias("n"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
+            F.min(x).alias("min"), F.max(x).alias("max"),
+            F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy).alias("_p")).select(
+            "column", "n", "mean", "std", "min", "max", F.col("_p")[0].alias("p25"),
+            F.col("_p")[1].alias("p50"), F.col("_p")[2].alias("p75"))
+    return (order.join(joined, "column", "left").orderBy("position")
+                 .select("column", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("count"),
+                         "mean", "std", "min", "p25", "p50", "p75", "max"))
 
 
 def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -72,7 +72,8 @@ def test_half_precision_matches_numpy(spark):
            3 * 2.0 ** -25, 1024.0, 2048.0, 4096.0, 0.5, 1e-9]
     df = spark.createDataFrame([(float(v),) for v in values], "x double")
     got = [r[0] for r in df.select(half_precision("x")).collect()]
-    want = np.asarray(values, dtype=np.float64).astype(np.float16).astype(np.float64)
+    with np.errstate(over="ignore"):
+        want = np.asarray(values, dtype=np.float64).astype(np.float16).astype(np.float64)
     for v, g, w in zip(values, got, want):
         assert g == w or (np.isinf(g) and np.isinf(w) and np.sign(g) == np.sign(w)), (v, g, w)
 
