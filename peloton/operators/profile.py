@@ -114,19 +114,42 @@ def describe_numeric(df: DataFrame, cols: list[str] | None = None, exact: bool =
 
 
 def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
-    """(column, value, n): rows per distinct non-null value of each column, as text."""
-    return unpivot_values(df, cols, cast="string").groupBy("column", "value").agg(
-        F.count(F.lit(1)).alias("n"))
+    """(column, value, n): rows per distinct non-null value of each column, as text.
+
+    String columns are unpivoted and counted together.  Other columns (for
+    example timestamps) are counted on their typed value first and only
+    their distinct values are turned into text.
+    """
+    types = dict((f.name, f.dataType) for f in df.schema.fields)
+    strings = [c for c in cols if isinstance(types[c], T.StringType)]
+    others = [c for c in cols if c not in strings]
+    parts = []
+    if strings:
+        parts.append(unpivot_values(df, strings, cast="string").groupBy("column", "value").agg(
+            F.count(F.lit(1)).alias("n")))
+    for c in others:
+        parts.append(df.where(q(c).isNotNull()).groupBy(q(c).alias("_x")).agg(F.count(F.lit(1)).alias("n"))
+                       .select(F.lit(c).alias("column"), as_text(F.col("_x"), types[c]).alias("value"), "n"))
+    if not parts:
+        return df.sparkSession.createDataFrame([], "column string, value string, n bigint")
+    return reduce(DataFrame.unionByName, parts)
 
 
 def distinct_counts(df: DataFrame, cols: list[str] | None = None,
                     counts: DataFrame | None = None) -> DataFrame:
-    """(column, n_distinct): exact distinct non-null values; 0 for an all-null column."""
+    """(column, n_distinct): exact distinct non-null values; 0 for an all-null column.
+
+    Built from the shared value count without a join, so the count's
+    exchange is reused by the top-values branch of a profile.
+    """
     cols = cols if cols is not None else string_columns(df)
     counts = counts if counts is not None else value_counts(df, cols)
-    per = counts.groupBy("column").agg(F.count(F.lit(1)).alias("n_distinct"))
-    return (column_list(df, cols).join(per, "column", "left").orderBy("position")
-            .select("column", F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct")))
+    zeros = df.sparkSession.createDataFrame([(c, 0) for c in cols], "column string, n long")
+    per = counts.groupBy("column").agg(F.count("n").alias("n")).unionByName(zeros)
+    position = F.array_position(F.array(*[F.lit(c) for c in cols]), F.col("column"))
+    return (per.groupBy("column").agg(F.sum("n").alias("n_distinct"))
+               .orderBy(position)
+               .select("column", F.col("n_distinct").cast("bigint").alias("n_distinct")))
 
 
 def approx_distinct_counts(df: DataFrame, cols: list[str] | None = None,

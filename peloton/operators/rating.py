@@ -12,6 +12,8 @@ period's ratings are checkpointed so the lineage stays one period long.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,24 +45,22 @@ def elo_ratings(finishers: DataFrame, periods: list, period_col: str = "season",
     """(season, rider, stages, rating_before, rating_after) for every rider active per period.
 
     ``finishers`` holds rider, position, the stage key and ``period_col``;
-    ``periods`` is the ordered list of periods (a bounded handful).
+    ``periods`` is the ordered list of periods (a bounded handful).  Each
+    period's rows are checkpointed once; a rider's current rating is the
+    latest ``rating_after`` among the checkpointed periods.
     """
     spark = finishers.sparkSession
+    steps: list[DataFrame] = []
     ratings = spark.createDataFrame([], "rider string, rating double")
-    out = []
     for p in periods:
         rows = finishers.where(F.col(period_col) == p).select("rider", "position", *STAGE_KEY)
         deltas = stage_deltas(rows, ratings, k, initial)
-        step = (deltas.join(ratings, "rider", "left")
-                .select(F.lit(p).alias(period_col), "rider", "stages",
-                        F.coalesce("rating", F.lit(initial)).alias("rating_before"),
-                        (F.coalesce("rating", F.lit(initial)) + F.col("delta")).alias("rating_after")))
-        step = cut_lineage(step)
-        out.append(step)
-        ratings = cut_lineage(
-            ratings.join(step.select("rider", F.col("rating_after").alias("_new")), "rider", "full")
-                   .select("rider", F.coalesce("_new", "rating").alias("rating")))
-    result = out[0]
-    for s in out[1:]:
-        result = result.unionByName(s)
-    return result
+        step = cut_lineage(
+            deltas.join(ratings, "rider", "left")
+                  .select(F.lit(p).alias(period_col), "rider", "stages",
+                          F.coalesce("rating", F.lit(initial)).alias("rating_before"),
+                          (F.coalesce("rating", F.lit(initial)) + F.col("delta")).alias("rating_after")))
+        steps.append(step)
+        history = reduce(DataFrame.unionByName, steps)
+        ratings = history.groupBy("rider").agg(F.max_by("rating_after", period_col).alias("rating"))
+    return reduce(DataFrame.unionByName, steps)
