@@ -94,3 +94,22 @@ def test_top_k_is_planned_as_group_limit(spark, sf_dir):
     from peloton.plans import profiling
     plan = profiling.top_values_per_column(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan or "Window" in plan
+
+
+def test_profile_table_sections_agree(spark, sf_dir):
+    from peloton.plans import profiling
+    prof = profiling.profile_table(spark, sf_dir).cache()
+    num = {(r.column, r.metric): r.value for r in prof.where("section = 'numeric'").collect()}
+    for r in profiling.describe_numeric(spark, sf_dir).collect():
+        for m in ("count", "mean", "std", "min", "p25", "p50", "p75", "max"):
+            want = r[m]
+            assert (num[(r["column"], m)] is None and want is None) or num[(r["column"], m)] == pytest.approx(want)
+    top = {(r.column, r.metric): (r.text, r.value) for r in prof.where("section = 'top'").collect()}
+    for r in profiling.top_values_per_column(spark, sf_dir).collect():
+        assert top[(r["column"], f"top{r['rank']}")] == (r["value"], float(r["n"]))
+    assert {k[0] for k in top} >= {"scraped_at", "rider"}
+    shape = {r.metric: r.value for r in prof.where("section = 'shape'").collect()}
+    from peloton.sources.tables import read_source
+    assert shape == {"n_rows": float(read_source(spark, sf_dir, "stage_results").count()), "n_cols": 26.0}
+    sample = prof.where("section = 'sample' and column = 'source_row'").orderBy("metric").collect()
+    assert [r.text for r in sample] == [str(r.source_row) for r in profiling.head_rows(spark, sf_dir).collect()]
