@@ -22,7 +22,7 @@ RIDER_ATTRS = ["height", "weight"] + list(schemas.PPS_KEYS.values()) + list(sche
 
 
 def training_rows(results: DataFrame, riders_expanded: DataFrame, n: int = 30,
-                  keep: list[str] | None = None, seasons: DataFrame | None = None) -> DataFrame:
+                  keep: list[str] | None = None, seasons: list[int] | None = None) -> DataFrame:
     """(season, source_row, rider_id, label, 17 features) plus any ``keep`` columns.
 
     ``results`` carries ``season``; ``riders_expanded`` carries rider_id,

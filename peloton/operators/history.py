@@ -14,7 +14,7 @@ seasons; a hot rider therefore never concentrates result rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -53,6 +53,18 @@ def season_index(results: DataFrame) -> DataFrame:
     return seasons.withColumn("season_idx", F.row_number().over(Window.orderBy("season")))
 
 
+def season_list(results: DataFrame) -> list[int]:
+    """Sorted distinct seasons present (bounded metadata: one value per season)."""
+    return sorted(r[0] for r in results.where(F.col("season").isNotNull())
+                  .select("season").distinct().collect())
+
+
+def position_of(seasons: list[int], col: str = "season") -> Column:
+    """1-based position of a season among ``seasons``; null when absent."""
+    pos = F.array_position(F.array(*[F.lit(int(s)) for s in seasons]), F.col(col))
+    return F.when(pos > 0, pos.cast("int"))
+
+
 def lagged_totals(totals: DataFrame, lags: int = 3, step_col: str = "season_idx",
                   value: str = "points") -> DataFrame:
     """For each (rider, step) with a total, the totals at step-1 .. step-lags.
@@ -70,38 +82,37 @@ def lagged_totals(totals: DataFrame, lags: int = 3, step_col: str = "season_idx"
 
 def history_features(results: DataFrame, lags: int = 3, by: str = "position",
                      require_all: bool = True, value: str = "points",
-                     seasons: DataFrame | None = None) -> DataFrame:
+                     seasons: list[int] | None = None) -> DataFrame:
     """Add ``sumres_1..lags``: the rider's totals in each of the previous seasons.
 
-    ``by='position'`` steps over the seasons present; ``by='calendar'``
-    steps over calendar years, so a missing year yields no total.  With
-    ``require_all`` rows lacking any lag are dropped (inner-join semantics).
-    ``seasons`` overrides the (season, season_idx) table when ``results``
+    ``by='position'`` steps over the seasons present (their sorted list is
+    collected once, a handful of values, and mapped to positions with a
+    literal array, so no join is needed); ``by='calendar'`` steps over
+    calendar years, so a missing year yields no total.  With
+    ``require_all`` rows lacking any lag are dropped (inner-join
+    semantics).  ``seasons`` overrides the season list when ``results``
     holds only part of the data (for example a subset of riders).
     """
-    totals = season_totals(results, value)
     if by == "position":
-        idx = seasons if seasons is not None else season_index(results)
-        totals = totals.join(idx, "season")
-        rows = results.join(idx, "season")
-        step = "season_idx"
+        seasons = seasons if seasons is not None else season_list(results)
+        step = position_of(seasons)
     elif by == "calendar":
-        totals = totals.withColumn("season_idx", F.col("season"))
-        rows = results.withColumn("season_idx", F.col("season"))
-        step = "season_idx"
+        step = F.col("season")
     else:
         raise ValueError("by must be 'position' or 'calendar'")
-    lagged = lagged_totals(totals, lags, step)
+    totals = season_totals(results, value).withColumn("_step", step)
+    lagged = lagged_totals(totals, lags, "_step")
+    rows = results.withColumn("_step", step)
     if require_all:
         complete = F.lit(True)
         for j in range(1, lags + 1):
             complete = complete & F.col(f"sumres_{j}").isNotNull()
         lagged = lagged.where(complete)
-        rows = rows.where(F.col(step) > lags) if by == "position" else rows
+        rows = rows.where(F.col("_step") > lags) if by == "position" else rows
         how = "inner"
     else:
         how = "left"
-    return rows.join(lagged, ["rider", step], how).drop(step)
+    return rows.join(lagged, ["rider", "_step"], how).drop("_step")
 
 
 def join_season_total(results: DataFrame, target_season: int, total_season: int) -> DataFrame:

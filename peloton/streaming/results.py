@@ -22,7 +22,7 @@ from peloton import schemas
 from peloton.functions import length_km, race_date, season_of, time_seconds
 from peloton.model import features as MF
 from peloton.model import logistic as LR
-from peloton.operators.history import season_index
+from peloton.operators.history import season_list
 from peloton.sources import sinks
 
 STORED_ROWS = T.StructType(schemas.STAGE_RESULTS.fields + [T.StructField("batch_id", T.LongType())])
@@ -135,7 +135,7 @@ def live_scores(spark: SparkSession, folder: str, root: str, model: PipelineMode
         stored = spark.read.schema(STORED_ROWS).parquet(
             f"{root}/rows").where(F.col("batch_id") <= batch_id)
         res = stored.withColumn("season", season_of("source_file"))
-        seasons = season_index(res)
+        seasons = season_list(res)
         before = res.where(F.col("batch_id") < batch_id).select("season").distinct()
         new_season = batch.select(season_of("source_file").alias("season")).where(
             F.col("season").isNotNull()).distinct().join(before, "season", "left_anti").limit(1).count() > 0
