@@ -9,6 +9,7 @@ and train first otherwise.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml import PipelineModel
@@ -37,11 +38,20 @@ KEYS = MF.KEY_COLUMNS
 TABLE_COLUMNS = KEYS + ["label"] + schemas.FEATURES
 
 
-def training_table(spark: SparkSession, source_dir: str, n: int = 30) -> DataFrame:
-    """Finishers (fourth present season on) with rider attributes, three lags and a top-n label."""
+def training_rows(spark: SparkSession, source_dir: str, n: int = 30) -> DataFrame:
+    """Finishers (fourth present season on) with rider attributes, three lags and a top-n label (lazy)."""
     return MF.training_rows(results(spark, source_dir), riders_expanded(spark, source_dir), n)
 
 
+def training_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The top-30 model table, persisted once per application for the model jobs."""
+    path = run_dir(spark, source_dir, "training_table")
+    if not sinks.table_exists(spark, f"{path}/_done"):
+        sinks.replace_table(training_rows(spark, source_dir), f"{path}/rows")
+        spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(f"{path}/_done")
+    return spark.read.parquet(f"{path}/rows").select(*TABLE_COLUMNS)
+
+
 def _dict(col: str, key: str) -> str:
     val = f"json_extract_string(TRY_CAST(replace({col}, '''', '\"') AS JSON), '$.\"{key}\"')"
     return f"CASE WHEN regexp_full_match({val}, '\\s*[+-]?[0-9]+\\s*') THEN TRY_CAST(trim({val}) AS DOUBLE) END"
@@ -110,7 +120,7 @@ def split_train_test(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def train_top30_classifier_to(spark: SparkSession, source_dir: str, root: str, c: float = 1.0) -> DataFrame:
     """Persist table and split, fit and save the pipeline, score the test rows, save metrics."""
-    table = cut_lineage(training_table(spark, source_dir))
+    table = training_table(spark, source_dir)
     sinks.replace_table(split_rows(table), f"{root}/membership")
     membership = spark.read.parquet(f"{root}/membership")
     train = membership.where(~F.col("is_test"))
@@ -182,7 +192,7 @@ def explain_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def balanced_training_sample(spark: SparkSession, source_dir: str, seed: int = SEED) -> DataFrame:
     """All top-30 rows plus as many other rows, chosen by a seeded hash."""
-    table = cut_lineage(training_table(spark, source_dir))
+    table = training_table(spark, source_dir)
     m = table.where(F.col("label") == 1).count()
     ones = table.where(F.col("label") == 1)
     zeros = first_k_by_hash(table.where(F.col("label") == 0), m, seed).where("selected").drop("selected")
@@ -195,18 +205,21 @@ def cross_validated_tuning_to(spark: SparkSession, source_dir: str, root: str,
                               grid: tuple[float, ...] = (0.01, 0.1, 1.0, 10.0, 100.0),
                               k: int = 3, seed: int = SEED) -> DataFrame:
     """k-fold accuracy per inverse regularisation c; refit and save the best on all rows."""
-    table = cut_lineage(training_table(spark, source_dir))
+    table = training_table(spark, source_dir)
     folds = table.withColumn("fold", F.pmod(row_hash(table, seed, TABLE_COLUMNS), F.lit(k)).cast("int"))
     sinks.replace_table(folds, f"{root}/folds")
     folds = spark.read.parquet(f"{root}/folds")
-    rows = []
-    for c in grid:
+    def mean_accuracy(c: float) -> tuple[float, float]:
         accs = []
         for f in range(k):
             model = LR.fit(folds.where(F.col("fold") != f), schemas.FEATURES, c)
             acc = M.accuracy(LR.score(model, folds.where(F.col("fold") == f), KEYS)).first()["accuracy"]
             accs.append(acc if acc is not None else 0.0)
-        rows.append((float(c), float(np.mean(accs))))
+        return float(c), float(np.mean(accs))
+
+    # Grid points are independent Spark jobs; a few run concurrently.
+    with ThreadPoolExecutor(max_workers=min(4, len(grid))) as pool:
+        rows = list(pool.map(mean_accuracy, grid))
     best = max(rows, key=lambda r: (r[1], -abs(math.log10(r[0]))))[0]
     LR.fit(folds, schemas.FEATURES, best).write().overwrite().save(f"{root}/model")
     return spark.createDataFrame([(c, a, c == best) for c, a in rows],
