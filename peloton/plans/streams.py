@@ -7,11 +7,14 @@ from its checkpoint instead of starting over.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from peloton.plans.inputs import RESULTS_CTE, riders_expanded
 from peloton.plans.modelling import _model
-from peloton.session import run_dir, work_dir
+from peloton.model.logistic import coefficients
+from peloton.session import work_dir
 from peloton.streaming import results as S
 
 GLOB = "stage_results.parquet"
@@ -58,5 +61,10 @@ WHERE rider IS NOT NULL AND race_name IS NOT NULL AND season IS NOT NULL GROUP B
 def stream_score_results(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top-30 probabilities of qualifying rows, scored as rows arrive with the saved model."""
     model = _model(spark, source_dir)
-    return S.live_scores(spark, source_dir, run_dir(spark, source_dir, "stream_scores"), model,
+    intercept, coef = coefficients(model)
+    # The checkpoint is tied to the model it scores with: a refit with other
+    # coefficients starts a new stream, an identical one resumes.
+    stamp = hashlib.md5(repr((round(intercept, 9), sorted((k, round(v, 9)) for k, v in coef.items())))
+                        .encode()).hexdigest()[:12]
+    return S.live_scores(spark, source_dir, work_dir(spark, source_dir, "stream_scores", stamp), model,
                          riders_expanded(spark, source_dir), GLOB)
