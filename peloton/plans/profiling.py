@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from peloton.functions import race_date
 from peloton.operators import profile as P
-from peloton.plans.inputs import RESULTS_CTE, results, rider_infos
+from peloton.plans.inputs import rider_infos
 from peloton.sources.tables import read_source, try_read, union_by_name
 
 RESULT_NUMERIC = ["source_row", "gc", "age", "uci_points", "points", "circuit", "race_id", "stage_number"]

@@ -2,7 +2,6 @@
 
 import unicodedata
 
-from pyspark.sql import functions as F
 
 from peloton import schemas
 from peloton.operators import cleaning as C

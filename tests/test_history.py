@@ -1,6 +1,5 @@
 """History features on a hand-worked four-season table, plus the season laws."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from peloton.operators import history as H

@@ -1,8 +1,6 @@
 """Text parsers, keys and half-precision rounding on small hand-built rows."""
 
 import numpy as np
-import pytest
-from pyspark.sql import functions as F
 
 from peloton.functions import (half_precision, is_plain_number, length_km, position, race_date,
                                rider_key, season_of, time_seconds)

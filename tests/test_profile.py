@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from peloton.operators import profile as P
 from peloton.operators.quantiles import exact_quantiles

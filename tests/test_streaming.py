@@ -5,7 +5,6 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from peloton import schemas
 from peloton.functions import season_of
 from peloton.streaming import results as S
 from peloton.sources.tables import read_source
