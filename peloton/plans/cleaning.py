@@ -163,6 +163,30 @@ def validate_stage_results(spark: SparkSession, source_dir: str) -> DataFrame:
     return validate_stage_results_to(spark, source_dir, work_dir(spark, source_dir, "validated"))
 
 
+VALIDATE_STAGE_RESULTS_SQL = f"""
+WITH c AS (SELECT *, row_number() OVER (PARTITION BY {", ".join(f.name for f in schemas.STAGE_RESULTS.fields)}) AS copy_no
+           FROM stage_results),
+f AS (SELECT
+  rank_raw IS NULL OR NOT (regexp_full_match(rank_raw, '[0-9]+') OR rank_raw IN ('DNF', 'OTL', 'DNS', 'DSQ')) AS rank_invalid,
+  NOT coalesce(regexp_full_match(date_raw, '[0-9]{{1,2}} [A-Za-z]+ [0-9]{{4}}')
+               AND try_strptime(date_raw, '%d %B %Y') IS NOT NULL, false) AS date_invalid,
+  NOT coalesce(regexp_full_match(split_part(length_raw, ' ', 1), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)'), false) AS length_invalid,
+  time_raw IS NULL OR (time_raw <> '-' AND NOT (
+    len(string_split(replace(time_raw, ',,', ''), ':')) IN (2, 3)
+    AND len(list_filter(string_split(replace(time_raw, ',,', ''), ':'), lambda x: NOT regexp_full_match(x, '[+-]?[0-9]+'))) = 0
+  )) AS time_invalid,
+  rider IS NULL AS rider_missing,
+  copy_no > 1 AS repeated_row
+FROM c)
+SELECT 'rank_invalid' AS rule, count_if(rank_invalid) AS n_rows FROM f
+UNION ALL SELECT 'date_invalid', count_if(date_invalid) FROM f
+UNION ALL SELECT 'length_invalid', count_if(length_invalid) FROM f
+UNION ALL SELECT 'time_invalid', count_if(time_invalid) FROM f
+UNION ALL SELECT 'rider_missing', count_if(rider_missing) FROM f
+UNION ALL SELECT 'repeated_row', count_if(repeated_row) FROM f
+"""
+
+
 def impute_rider_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rider height and weight with placeholders replaced by the median of known values."""
     return C.impute_median(rider_infos(spark, source_dir), ["height", "weight"], "source_row")

@@ -130,6 +130,31 @@ def density_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.density_curve(_measures(spark, source_dir, list(HIST_BINS_RESULTS), list(HIST_BINS_RIDERS)), bins)
 
 
+def _density_sql() -> str:
+    parts = []
+    for table, bins in (("stage_results", HIST_BINS_RESULTS), ("rider_infos", HIST_BINS_RIDERS)):
+        for v, b in bins.items():
+            parts.append(f"SELECT '{v}' AS variable, {b} AS bins, {v}::DOUBLE AS value FROM {table} WHERE {v} IS NOT NULL")
+    vals = "\nUNION ALL\n".join(parts)
+    return f"""
+WITH v AS ({vals}),
+st AS (SELECT variable, count(*) AS n, min(value) AS lo, max(value) AS hi, stddev_samp(value) AS sd,
+         any_value(bins) AS bins FROM v GROUP BY variable HAVING count(*) >= 2 AND stddev_samp(value) > 0),
+d AS (SELECT variable, value, count(*) AS c FROM v GROUP BY variable, value),
+g AS (SELECT variable, lo, hi, n, sd * pow(n, -0.2) AS h, (hi - lo) / bins AS w,
+         unnest(range(0, 200)) AS i FROM st),
+k AS (SELECT g.variable, g.i, g.lo + g.i * (g.hi - g.lo) / 199 AS x, g.n, g.h, g.w,
+         sum(d.c * exp(-0.5 * pow((g.lo + g.i * (g.hi - g.lo) / 199 - d.value) / g.h, 2))) AS s
+       FROM g JOIN d USING (variable) GROUP BY g.variable, g.i, g.lo, g.hi, g.n, g.h, g.w)
+SELECT variable, i::INTEGER AS i, x, s / (sqrt(2 * pi()) * n * h) AS density,
+       s / (sqrt(2 * pi()) * n * h) * n * w AS scaled
+FROM k
+"""
+
+
+DENSITY_CURVE_SQL = _density_sql()
+
+
 def measure_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Interquartile fences and outlier counts for gc, age, points, uci_points, height, weight."""
     return P.iqr_fences(_measures(spark, source_dir, ["gc", "age", "points", "uci_points"],

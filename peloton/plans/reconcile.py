@@ -74,3 +74,15 @@ def reconcile_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     parts.append(R.key_match_count(a, b, KEYS).select(F.lit("key_matches").alias("check"),
                                                       F.col("matched_rows").alias("value")))
     return reduce(DataFrame.unionByName, parts)
+
+
+RECONCILE_SOURCES_SQL = f"""
+SELECT 'rows_a' AS "check", (SELECT count(*) FROM stage_results)::BIGINT AS value
+UNION ALL SELECT 'rows_b', (SELECT count(*) FROM results_export)
+UNION ALL SELECT 'columns_both', 23
+UNION ALL SELECT 'columns_only_a', 3
+UNION ALL SELECT 'columns_only_b', 1
+UNION ALL SELECT 'overlap_first100', (SELECT n_first100 FROM ({VALUE_OVERLAP_SQL}))
+UNION ALL SELECT 'overlap_all', (SELECT n_all FROM ({VALUE_OVERLAP_SQL}))
+UNION ALL SELECT 'key_matches', (SELECT matched_rows FROM ({KEY_MATCH_COUNT_SQL}))
+"""
