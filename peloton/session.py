@@ -18,6 +18,21 @@ from pyspark.sql import SparkSession
 STATE_VERSION = 1
 
 
+# Session settings recommended for these jobs.  Static size estimates can
+# mark a large fact table as small enough to broadcast; with the static
+# threshold off, only adaptive execution broadcasts, and only a side whose
+# materialised size it has measured.  Skewed partitions are split at run
+# time, and small shuffle outputs are coalesced.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by the session."""
     d = spark.conf.get("spark.checkpoint.dir", None)

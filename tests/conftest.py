@@ -23,8 +23,13 @@ def data_dir(scale: str = "sf0.01") -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from peloton.session import RECOMMENDED_CONF
+
     scratch = tempfile.mkdtemp(prefix="peloton-test-")
-    session = (SparkSession.builder.master("local[4]")
+    builder = SparkSession.builder
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    session = (builder.master("local[4]")
                .appName("peloton-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
