@@ -144,14 +144,16 @@ def train_top30_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     return train_top30_classifier_to(spark, source_dir, _top30_root(spark, source_dir))
 
 
-def _scored(spark: SparkSession, source_dir: str) -> DataFrame:
+def scored_test_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scored held-out rows of this application's top-30 model, training it first if needed."""
     root = _top30_root(spark, source_dir)
     if not sinks.table_exists(spark, f"{root}/scored"):
         train_top30_classifier_to(spark, source_dir, root)
     return spark.read.parquet(f"{root}/scored")
 
 
-def _model(spark: SparkSession, source_dir: str) -> PipelineModel:
+def saved_top30_model(spark: SparkSession, source_dir: str) -> PipelineModel:
+    """The saved top-30 pipeline of this application, loaded from storage (trained first if needed)."""
     root = _top30_root(spark, source_dir)
     if not sinks.table_exists(spark, f"{root}/scored"):
         train_top30_classifier_to(spark, source_dir, root)
@@ -160,22 +162,22 @@ def _model(spark: SparkSession, source_dir: str) -> PipelineModel:
 
 def top30_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of correct predictions on the held-out rows."""
-    return M.accuracy(_scored(spark, source_dir))
+    return M.accuracy(scored_test_rows(spark, source_dir))
 
 
 def top30_confusion_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Held-out rows per (actual, predicted) class, all four cells."""
-    return M.confusion_matrix(_scored(spark, source_dir))
+    return M.confusion_matrix(scored_test_rows(spark, source_dir))
 
 
 def top30_classification_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Precision, recall, F1 and support per class, with accuracy and averages."""
-    return M.classification_report(_scored(spark, source_dir))
+    return M.classification_report(scored_test_rows(spark, source_dir))
 
 
 def score_new_results(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply the saved top-30 pipeline to the latest season's training rows."""
-    model = _model(spark, source_dir)
+    model = saved_top30_model(spark, source_dir)
     table = training_table(spark, source_dir)
     latest = results(spark, source_dir).agg(F.max("season")).first()[0]
     rows = table.where(F.col("season") == latest)
@@ -185,7 +187,7 @@ def score_new_results(spark: SparkSession, source_dir: str) -> DataFrame:
 def explain_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per held-out row and feature: coefficient x scaled value (sums to the log-odds)."""
     root = _top30_root(spark, source_dir)
-    model = _model(spark, source_dir)
+    model = saved_top30_model(spark, source_dir)
     test = spark.read.parquet(f"{root}/membership").where(F.col("is_test"))
     return LR.contributions(model, test, KEYS)
 
@@ -243,7 +245,7 @@ def _held_out_metrics(name: str, scored: DataFrame) -> tuple:
 def tree_ensemble_top30(spark: SparkSession, source_dir: str) -> DataFrame:
     """Random forest and gradient-boosted trees against the logistic model, on the same split."""
     root = _top30_root(spark, source_dir)
-    scored_lr = _scored(spark, source_dir)
+    scored_lr = scored_test_rows(spark, source_dir)
     membership = spark.read.parquet(f"{root}/membership")
     assembler = VectorAssembler(inputCols=schemas.FEATURES, outputCol="features")
     data = assembler.transform(membership.withColumn("label_d", F.col("label").cast("double")))
@@ -265,7 +267,7 @@ def tree_ensemble_top30(spark: SparkSession, source_dir: str) -> DataFrame:
 def gc_regression(spark: SparkSession, source_dir: str) -> DataFrame:
     """Linear regression of the race standing on the other features; coefficients and fit."""
     root = _top30_root(spark, source_dir)
-    _scored(spark, source_dir)
+    scored_test_rows(spark, source_dir)
     membership = spark.read.parquet(f"{root}/membership")
     feats = [f for f in schemas.FEATURES if f != "gc"]
     stats = LR.scaling_stats(membership.where(~F.col("is_test")), feats)

@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from peloton.plans.inputs import RESULTS_CTE, riders_expanded
-from peloton.plans.modelling import _model
+from peloton.plans.modelling import saved_top30_model
 from peloton.model.logistic import coefficients
 from peloton.session import work_dir
 from peloton.streaming import results as S
@@ -60,7 +60,7 @@ WHERE rider IS NOT NULL AND race_name IS NOT NULL AND season IS NOT NULL GROUP B
 
 def stream_score_results(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top-30 probabilities of qualifying rows, scored as rows arrive with the saved model."""
-    model = _model(spark, source_dir)
+    model = saved_top30_model(spark, source_dir)
     intercept, coef = coefficients(model)
     # The checkpoint is tied to the model it scores with: a refit with other
     # coefficients starts a new stream, an identical one resumes.
