@@ -55,17 +55,24 @@ REPEAT_RULE = "repeated_row"
 
 
 def flag_failures(df: DataFrame) -> DataFrame:
-    """Add ``failed_rules``: the names of the rules a row breaks (empty when clean).
+    """One row per distinct result row and failure pattern, with ``failed_rules`` and ``copies``.
 
-    Second and later copies of an identical row fail ``repeated_row``; the
-    copies of one row share a window partition, a group of a few rows.
+    Identical rows are first counted by an aggregate over all columns, so a
+    huge group of copies is collapsed on every task before any exchange.
+    Each distinct row yields its first copy (with its format failures, or
+    none) and, when repeated, one entry for its later copies, which also
+    fail ``repeated_row``; ``copies`` says how many rows an entry stands for.
     """
-    copies = Window.partitionBy(*[F.col(c) for c in df.columns]).orderBy(F.lit(1))
+    counted = df.groupBy(*[F.col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
     rules = validation_rules(df)
-    flagged = df.withColumn("_copy", F.row_number().over(copies))
-    names = [F.when(cond, F.lit(name)) for name, cond in rules.items()]
-    names.append(F.when(F.col("_copy") > 1, F.lit(REPEAT_RULE)))
-    return flagged.withColumn("failed_rules", F.filter(F.array(*names), lambda x: x.isNotNull())).drop("_copy")
+    names = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules.items()]),
+                     lambda x: x.isNotNull())
+    first = F.struct(names.alias("failed_rules"), F.lit(1).cast("long").alias("copies"))
+    later = F.struct(F.concat(names, F.array(F.lit(REPEAT_RULE))).alias("failed_rules"),
+                     (F.col("_n") - 1).alias("copies"))
+    entries = F.filter(F.array(first, later), lambda e: e["copies"] > 0)
+    return (counted.select(*df.columns, F.explode(entries).alias("_e"))
+                   .select(*df.columns, "_e.failed_rules", "_e.copies"))
 
 
 def rule_counts(flagged: DataFrame) -> DataFrame:
@@ -73,8 +80,8 @@ def rule_counts(flagged: DataFrame) -> DataFrame:
     spark = flagged.sparkSession
     all_rules = spark.createDataFrame([(r, i) for i, r in enumerate(
         list(validation_rules(flagged).keys()) + [REPEAT_RULE])], "rule string, _o int")
-    counts = flagged.select(F.explode("failed_rules").alias("rule")).groupBy("rule").agg(
-        F.count(F.lit(1)).alias("n_rows"))
+    counts = flagged.select(F.explode("failed_rules").alias("rule"), "copies").groupBy("rule").agg(
+        F.sum("copies").alias("n_rows"))
     return (all_rules.join(counts, "rule", "left").orderBy("_o")
             .select("rule", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows")))
 

@@ -151,10 +151,16 @@ DEDUPLICATE_RESULTS_SQL = "SELECT DISTINCT * FROM stage_results"
 
 
 def validate_stage_results_to(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
-    """Flag each row's failed rules; write quarantine and clean tables; return rule counts."""
+    """Flag each row's failed rules; write quarantine and clean tables; return rule counts.
+
+    The quarantine keeps each failing row once with the rules it breaks and
+    the number of copies it stands for; the clean table keeps one copy of
+    every row that passes all format rules.
+    """
     flagged = cut_lineage(C.flag_failures(read_source(spark, source_dir, "stage_results")))
     sinks.replace_table(flagged.where(F.size("failed_rules") > 0), f"{root}/quarantine")
-    sinks.replace_table(flagged.where(F.size("failed_rules") == 0).drop("failed_rules"), f"{root}/clean")
+    sinks.replace_table(flagged.where(F.size("failed_rules") == 0).drop("failed_rules", "copies"),
+                        f"{root}/clean")
     return C.rule_counts(flagged)
 
 
