@@ -22,22 +22,39 @@ from peloton.session import cut_lineage
 STAGE_KEY = ["race_url", "stage_url", "date_raw"]
 
 
-def stage_deltas(rows: DataFrame, ratings: DataFrame, k: float, initial: float) -> DataFrame:
-    """(rider, delta, stages): summed rating changes of one period's finishers."""
-    r = rows.join(ratings, "rider", "left").withColumn("rating", F.coalesce("rating", F.lit(initial)))
-    stage = Window.partitionBy(*STAGE_KEY)
-    same = Window.partitionBy(*STAGE_KEY, "position")
-    ranked = (r.withColumn("n", F.count(F.lit(1)).over(stage))
-               .withColumn("sum_r", F.sum("rating").over(stage))
-               .withColumn("better", F.rank().over(stage.orderBy("position")) - 1)
-               .withColumn("equal", F.count(F.lit(1)).over(same))
-               .where(F.col("n") >= 2))
+def actual_scores(finishers: DataFrame, period_col: str) -> DataFrame:
+    """Per finisher: stage field size and the share of the field placed behind (ties half).
+
+    These do not depend on ratings, so they are computed once for all
+    periods.  Field size comes from an aggregate per stage and the number of
+    better-placed riders from counts per (stage, position), whose running
+    sum walks only the distinct places of a stage; both are joined back, so
+    even a huge stage is never gathered into one task.
+    """
+    field = finishers.groupBy(*STAGE_KEY).agg(F.count(F.lit(1)).alias("n"))
+    places = finishers.groupBy(*STAGE_KEY, "position").agg(F.count(F.lit(1)).alias("equal"))
+    before = Window.partitionBy(*STAGE_KEY).orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    places = places.withColumn("better", F.coalesce(F.sum("equal").over(before), F.lit(0)))
     worse = F.col("n") - F.col("better") - F.col("equal")
-    actual = (worse + 0.5 * (F.col("equal") - 1)) / (F.col("n") - 1)
+    return (finishers.join(field, STAGE_KEY).join(places, STAGE_KEY + ["position"])
+            .where(F.col("n") >= 2)
+            .select(period_col, "rider", *STAGE_KEY, "n",
+                    ((worse + 0.5 * (F.col("equal") - 1)) / (F.col("n") - 1)).alias("actual")))
+
+
+def stage_deltas(scored: DataFrame, ratings: DataFrame, k: float, initial: float) -> DataFrame:
+    """(rider, delta, stages): summed rating changes of one period's finishers.
+
+    The expected score compares a rider with the mean rating of the rest of
+    the stage's field; the stage's rating sum is an aggregate joined back.
+    """
+    r = scored.join(ratings, "rider", "left").withColumn("rating", F.coalesce("rating", F.lit(initial)))
+    sums = r.groupBy(*STAGE_KEY).agg(F.sum("rating").alias("sum_r"))
     others = (F.col("sum_r") - F.col("rating")) / (F.col("n") - 1)
     expected = 1.0 / (1.0 + F.pow(F.lit(10.0), (others - F.col("rating")) / 400.0))
-    return ranked.groupBy("rider").agg(F.sum(F.lit(k) * (actual - expected)).alias("delta"),
-                                       F.count(F.lit(1)).alias("stages"))
+    return (r.join(sums, STAGE_KEY).groupBy("rider")
+             .agg(F.sum(F.lit(k) * (F.col("actual") - expected)).alias("delta"),
+                  F.count(F.lit(1)).alias("stages")))
 
 
 def elo_ratings(finishers: DataFrame, periods: list, period_col: str = "season",
@@ -45,16 +62,16 @@ def elo_ratings(finishers: DataFrame, periods: list, period_col: str = "season",
     """(season, rider, stages, rating_before, rating_after) for every rider active per period.
 
     ``finishers`` holds rider, position, the stage key and ``period_col``;
-    ``periods`` is the ordered list of periods (a bounded handful).  Each
-    period's rows are checkpointed once; a rider's current rating is the
-    latest ``rating_after`` among the checkpointed periods.
+    ``periods`` is the ordered list of periods (a bounded handful).  Actual
+    scores are computed once; each period's result is checkpointed and a
+    rider's current rating is the latest ``rating_after`` so far.
     """
     spark = finishers.sparkSession
+    scored = cut_lineage(actual_scores(finishers, period_col))
     steps: list[DataFrame] = []
     ratings = spark.createDataFrame([], "rider string, rating double")
     for p in periods:
-        rows = finishers.where(F.col(period_col) == p).select("rider", "position", *STAGE_KEY)
-        deltas = stage_deltas(rows, ratings, k, initial)
+        deltas = stage_deltas(scored.where(F.col(period_col) == p), ratings, k, initial)
         step = cut_lineage(
             deltas.join(ratings, "rider", "left")
                   .select(F.lit(p).alias(period_col), "rider", "stages",

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -81,6 +82,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def cut_lineage(df):
-    """Materialise a DataFrame reliably in the shared checkpoint folder."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise a DataFrame as a Parquet table in the shared checkpoint folder.
+
+    Reading the table back starts a fresh lineage, survives executor loss
+    and gives the planner real sizes.  Each call writes a new uniquely named
+    folder; nothing is ever removed here.
+    """
+    spark = df.sparkSession
+    path = "/".join([shared_dir(spark), "peloton", "tables", uuid.uuid4().hex])
+    df.write.parquet(path)
+    return spark.read.parquet(path)
