@@ -88,3 +88,26 @@ def test_nullify_orphans_keeps_rows(spark, sf_dir):
     cleared = out.join(full.select("id", F.col("rider_id").alias("before")), "id").where(
         F.col("rider_id").isNull() & F.col("before").isNotNull()).count()
     assert cleared > 0
+
+
+def test_missing_source_is_reported_and_others_continue(spark, tmp_path):
+    from peloton.plans import profiling
+    from peloton.sources.tables import read_source, source_load_report, unseasoned_rows
+
+    src = tmp_path / "partial"
+    src.mkdir()
+    full = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    for name in ("rider_infos", "rider_urls", "team_urls"):
+        read_source(spark, full, name).write.parquet(str(src / f"{name}.parquet"))
+    report = {r.source: r for r in source_load_report(spark, str(src)).collect()}
+    assert report["stage_results"].status == "failed" and report["stage_results"].n_rows is None
+    assert report["stage_results"].message
+    assert report["rider_infos"].status == "ok" and report["rider_infos"].n_columns == 10
+    prof = profiling.profile_sources(spark, str(src))
+    status = {r.source: r.metric for r in prof.where("section = 'status'").collect()}
+    assert status["stage_results"] == "failed" and status["results_export"] == "failed"
+    assert status["rider_infos"] == "ok" and status["all_sheets"] == "ok"
+    assert prof.where("source = 'stage_results' AND section <> 'status'").count() == 0
+    assert prof.where("source = 'all_sheets' AND section = 'shape' AND metric = 'n_rows'").first().value == \
+        sum(read_source(spark, full, n).count() for n in ("rider_infos", "rider_urls", "team_urls"))
+    assert unseasoned_rows(spark, full).count() == 0
