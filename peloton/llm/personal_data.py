@@ -189,7 +189,9 @@ def aggregate_votes(rows: list[tuple], rounds: int = 50) -> np.ndarray:
 
 def fit_spans(docs: DataFrame, text: str = "text") -> SpanClassifier:
     """Estimate the labelers' reliabilities on all candidates of ``docs`` and train the classifier."""
-    counted = (candidates(docs.select(F.col(text).alias("text"))).select(F.explode("candidates").alias("c"))
+    counted = (candidates(docs.select(F.col(text).alias("text")))
+               # Not plain explode: its filter for empty arrays would find all candidates twice more.
+               .select(F.explode_outer("candidates").alias("c")).where("c is not null")
                .groupBy("c.kind", *(f"c.{name}" for name in LABELERS)).agg(F.count(F.lit(1)).alias("n"))
                .orderBy("kind", *LABELERS).collect())
     if not counted:
