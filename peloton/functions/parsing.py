@@ -10,11 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A place is one or more ASCII digits; signs, decimals and spaces disqualify.
-_PLAIN_NUMBER = r"^[0-9]+$"
+_PLAIN_NUMBER = r"\A[0-9]+\z"
 # One time component: an integer with an optional sign.
-_SIGNED_INT = r"^[+-]?[0-9]+$"
+_SIGNED_INT = r"\A[+-]?[0-9]+\z"
 # Day of month (one or two digits), month word, four-digit year.
-_DATE_SHAPE = r"^[0-9]{1,2} [A-Za-z]+ [0-9]{4}$"
+_DATE_SHAPE = r"\A[0-9]{1,2} [A-Za-z]+ [0-9]{4}\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -41,7 +41,7 @@ def position(rank_raw: str | Column = "rank_raw") -> Column:
 def length_km(length_raw: str | Column = "length_raw") -> Column:
     """Kilometres: the text before the first space read as a decimal number."""
     first = F.substring_index(_col(length_raw), " ", 1)
-    return F.when(first.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), first.try_cast("double"))
+    return F.when(first.rlike(r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"), first.try_cast("double"))
 
 
 def time_seconds(time_raw: str | Column = "time_raw") -> Column:
@@ -78,7 +78,7 @@ def parse_dict(text: str | Column) -> Column:
 def dict_value(parsed_map: Column, key: str, cast: str = "double") -> Column:
     """Integer value stored under ``key`` (exact match); absent or non-integer gives null."""
     raw = F.try_element_at(parsed_map, F.lit(key))
-    return F.when(raw.rlike(r"^\s*[+-]?[0-9]+\s*$"), F.trim(raw).try_cast("bigint").cast(cast))
+    return F.when(raw.rlike(r"\A\s*[+-]?[0-9]+\s*\z"), F.trim(raw).try_cast("bigint").cast(cast))
 
 
 def half_precision(c: str | Column) -> Column:

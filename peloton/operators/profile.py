@@ -145,7 +145,7 @@ def distinct_counts(df: DataFrame, cols: list[str] | None = None,
     cols = cols if cols is not None else string_columns(df)
     counts = counts if counts is not None else value_counts(df, cols)
     zeros = df.sparkSession.createDataFrame([(c, 0) for c in cols], "column string, n long")
-    per = counts.groupBy("column").agg(F.count("n").alias("n")).unionByName(zeros)
+    per = counts.groupBy("column").agg(F.count_if(F.col("n") > 0).alias("n")).unionByName(zeros)
     position = F.array_position(F.array(*[F.lit(c) for c in cols]), F.col("column"))
     return (per.groupBy("column").agg(F.sum("n").alias("n_distinct"))
                .orderBy(position)
@@ -226,7 +226,7 @@ def histogram(long_df: DataFrame, bins: dict[str, int]) -> DataFrame:
         F.when(F.col("hi") > F.col("lo"), F.col("lo")).otherwise(F.col("lo") - 0.5).alias("lo"),
         F.when(F.col("hi") > F.col("lo"), F.col("hi")).otherwise(F.col("hi") + 0.5).alias("hi"))
     width = (F.col("hi") - F.col("lo")) / F.col("bins")
-    counted = (vals.join(stats, "variable")
+    counted = (vals.join(F.broadcast(stats), "variable")  # one row per variable
                .withColumn("bin", F.least(F.floor((F.col("value") - F.col("lo")) / width) + 1,
                                           F.col("bins")).cast("int"))
                .groupBy("variable", "bin").agg(F.count(F.lit(1)).alias("n")))

@@ -98,7 +98,7 @@ def one_hot_stage_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage type indicators, alphabetically first level dropped (ITT, RR -> stage_type_RR)."""
     res = results(spark, source_dir)
     levels = C.distinct_levels(res, "stage_type")
-    keep = [f"stage_type_{v}" for v in sorted(levels)[1:]]
+    keep = ["`stage_type_" + v.replace("`", "``") + "`" for v in sorted(levels)[1:]]
     return C.one_hot(res, "stage_type", levels).select("season", "source_row", "stage_type", *keep)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from peloton.functions import race_date
 from peloton.operators import profile as P
 from peloton.plans.inputs import rider_infos
-from peloton.sources.tables import read_source, try_read, union_by_name
+from peloton.sources.tables import read_source, try_read, union_by_name, read_stored
 
 RESULT_NUMERIC = ["source_row", "gc", "age", "uci_points", "points", "circuit", "race_id", "stage_number"]
 HIST_BINS_RESULTS = {"age": 20, "uci_points": 30, "gc": 50}
@@ -23,7 +23,7 @@ def _stage_results(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def table_shape(spark: SparkSession, source_dir: str) -> DataFrame:
     """Columns of stage_results with position, type and the table's shape."""
-    return P.table_shape(_stage_results(spark, source_dir))
+    return P.table_shape(read_stored(spark, source_dir, "stage_results"))
 
 
 def describe_numeric(spark: SparkSession, source_dir: str) -> DataFrame:

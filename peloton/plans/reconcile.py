@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peloton.operators import reconcile as R
-from peloton.sources.tables import read_source
+from peloton.sources.tables import read_source, read_stored
 
 KEYS = ["rider", "race_name", "date_raw"]
 
@@ -20,7 +20,7 @@ def _sides(spark: SparkSession, source_dir: str):
 
 def compare_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Column names of both tables with the side holding them, plus both row counts."""
-    return R.compare_tables(*_sides(spark, source_dir))
+    return R.compare_tables(*(read_stored(spark, source_dir, name) for name in ("stage_results", "results_export")))
 
 
 def value_overlap(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,12 +17,14 @@ from peloton.model.logistic import coefficients
 from peloton.session import work_dir
 from peloton.streaming import results as S
 
-GLOB = "stage_results.parquet"
+def _sheets(source_dir: str) -> str:
+    """The results table as a pattern, which a stream can read whether it is one file or a folder of them."""
+    return f"{source_dir.rstrip('/')}/stage_results.parque[t]"
 
 
 def stream_results_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed results table fed by a stream; repeated sheet rows dropped across batches."""
-    return S.ingest_results(spark, source_dir, work_dir(spark, source_dir, "stream_ingest"), GLOB)
+    return S.ingest_results(spark, _sheets(source_dir), work_dir(spark, source_dir, "stream_ingest"))
 
 
 STREAM_RESULTS_INGEST_SQL = f"""
@@ -48,7 +50,7 @@ FROM r
 
 def stream_season_points(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running season points per rider, kept current as rows (late ones included) arrive."""
-    return S.running_season_points(spark, source_dir, work_dir(spark, source_dir, "stream_points"), GLOB)
+    return S.running_season_points(spark, _sheets(source_dir), work_dir(spark, source_dir, "stream_points"))
 
 
 STREAM_SEASON_POINTS_SQL = f"""
@@ -66,5 +68,5 @@ def stream_score_results(spark: SparkSession, source_dir: str) -> DataFrame:
     # coefficients starts a new stream, an identical one resumes.
     stamp = hashlib.md5(repr((round(intercept, 9), sorted((k, round(v, 9)) for k, v in coef.items())))
                         .encode()).hexdigest()[:12]
-    return S.live_scores(spark, source_dir, work_dir(spark, source_dir, "stream_scores", stamp), model,
-                         riders_expanded(spark, source_dir), GLOB)
+    return S.live_scores(spark, _sheets(source_dir), work_dir(spark, source_dir, "stream_scores", stamp), model,
+                         riders_expanded(spark, source_dir))

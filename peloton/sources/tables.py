@@ -29,6 +29,11 @@ def read_source(spark: SparkSession, source_dir: str, name: str,
     return spark.read.schema(schema).parquet(source_path(source_dir, name))
 
 
+def read_stored(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """A source table with the columns and types that its files have, for reports on its layout."""
+    return spark.read.parquet(source_path(source_dir, name))
+
+
 def with_season(df: DataFrame) -> DataFrame:
     """Add ``season`` (int) parsed from the sheet name in ``source_file``."""
     return df.withColumn("season", season_of("source_file"))
@@ -72,13 +77,13 @@ SHEET_SOURCES = ["rider_infos", "rider_urls", "team_urls", "stage_results"]
 
 
 def try_read(spark: SparkSession, source_dir: str, name: str):
-    """(DataFrame, None) when the source can be read, else (None, message)."""
+    """(DataFrame, None) when every file of the source can be opened, else (None, message)."""
     try:
         df = read_source(spark, source_dir, name)
-        df.schema  # resolves the files; a missing or unreadable source fails here
+        df.agg(F.count(F.lit(1))).first()  # opens each file, reading no column
         return df, None
     except Exception as exc:  # a failing source is reported, not fatal
-        return None, f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"
+        return None, f"{type(exc).__name__}: {exc}"
 
 
 def combined_sources_scan(spark: SparkSession, source_dir: str,
@@ -116,6 +121,6 @@ def source_load_report(spark: SparkSession, source_dir: str,
             continue
         parts.append(df.agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("source"), F.lit("ok").alias("status"), "n_rows",
-            F.lit(len(df.columns)).alias("n_columns"),
+            F.lit(len(spark.read.parquet(source_path(source_dir, name)).columns)).alias("n_columns"),
             F.lit(None).cast("string").alias("message")))
     return reduce(DataFrame.unionByName, parts)

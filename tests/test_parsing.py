@@ -104,3 +104,13 @@ def test_parsers_plan_has_no_python(spark):
     df = one_col(spark, ["4:33:40"]).select(time_seconds("x"), race_date("x"), length_km("x"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_text_with_a_final_newline_is_no_number_or_time(spark):
+    from pyspark.sql import functions as F
+
+    from peloton import functions as P
+
+    row = spark.range(1).select(P.position(F.lit("12\n")), P.length_km(F.lit("149\n")),
+                                P.time_seconds(F.lit("0:03\n"))).first()
+    assert list(row) == [None, None, None]

@@ -85,3 +85,16 @@ def test_live_scores_rescore_on_late_rows(spark):
     joined = got.join(want.withColumnRenamed("p1", "want"), MF.KEY_COLUMNS, "full")
     assert joined.where(F.col("p1").isNull() | F.col("want").isNull()).count() == 0
     assert joined.where(F.abs(F.col("p1") - F.col("want")) > 1e-12).count() == 0
+
+
+def test_streams_read_tables_stored_as_part_files(spark, tmp_path):
+    from conftest import data_dir
+    from peloton.plans import streams
+    from peloton.sources.tables import read_source
+
+    src = str(tmp_path / "parts")
+    rows = read_source(spark, data_dir("sf0.001"), "stage_results")
+    rows.repartition(3).write.parquet(f"{src}/stage_results.parquet")
+    for job in (streams.stream_results_ingest, streams.stream_season_points):
+        whole, parts = job(spark, data_dir("sf0.001")), job(spark, src)
+        assert parts.count() == whole.count() > 0

@@ -111,3 +111,21 @@ def test_missing_source_is_reported_and_others_continue(spark, tmp_path):
     assert prof.where("source = 'all_sheets' AND section = 'shape' AND metric = 'n_rows'").first().value == \
         sum(read_source(spark, full, n).count() for n in ("rider_infos", "rider_urls", "team_urls"))
     assert unseasoned_rows(spark, full).count() == 0
+
+
+def test_incremental_load_takes_a_season_and_riders_that_arrive_later(spark, sf_dir, tmp_path):
+    from peloton.sources.tables import read_source
+
+    src, root = str(tmp_path / "src"), fresh("inc-")
+    sheets, names = read_source(spark, sf_dir, "stage_results"), read_source(spark, sf_dir, "rider_infos")
+    early = F.col("source_file").rlike("2012|2014")
+    sheets.where(early).write.parquet(f"{src}/stage_results.parquet")
+    names.where("source_row % 2 = 0").write.parquet(f"{src}/rider_infos.parquet")
+    W.incremental_season_load_to(spark, src, root)
+    sheets.where(F.col("source_file").contains("2015")).write.mode("append").parquet(f"{src}/stage_results.parquet")
+    names.where("source_row % 2 = 1").write.mode("append").parquet(f"{src}/rider_infos.parquet")
+    done = W.incremental_season_load_to(spark, src, root)
+    assert {r[0] for r in done.select("season").distinct().collect()} == {2012, 2014, 2015}
+    assert done.agg(F.min("id"), F.max("id"), F.count_distinct("id")).first() == (1, done.count(), done.count())
+    late = names.where("source_row % 2 = 1").select("fullname").distinct()
+    assert done.where("season = 2015 and rider_id is not null").join(late, done.rider == late.fullname).count() > 0
