@@ -27,7 +27,7 @@ def test_compare_tables_sides(spark):
 
 
 def test_layout_reports_show_the_stored_columns(spark, sf_dir, tmp_path):
-    from peloton.plans import profiling
+    from peloton.plans import profiling, reconcile
     from peloton.sources.tables import read_stored
 
     for name in ("stage_results", "results_export"):
