@@ -68,7 +68,7 @@ def _fast_core(spec: dict) -> tiktoken.Encoding | None:
 class _SegmentIds(dict):
     """Packed ids by segment, encoded when first asked for; emptied when ``max_chars`` have come in."""
 
-    def __init__(self, encode, max_chars: int = 12_000_000):
+    def __init__(self, encode, max_chars: int = 5_000_000):
         super().__init__()
         self.encode, self.max_chars, self.chars = encode, max_chars, 0
 
