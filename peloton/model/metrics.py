@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,3 +65,12 @@ def classification_report(scored: DataFrame, positive: str = "top30", negative:
         F.col("r.class").alias("class"), F.col("r.precision").alias("precision"),
         F.col("r.recall").alias("recall"), F.col("r.f1").alias("f1"),
         F.col("r.support").cast("bigint").alias("support"))
+
+
+def precision_against_target(scored: DataFrame, positive: str, target: float) -> DataFrame:
+    """(precision, recall, auc, target, meets_target) of the positive class; ``scored`` has ``p1``."""
+    auc = BinaryClassificationEvaluator(rawPredictionCol="p1", labelCol="_label").evaluate(
+        scored.withColumn("_label", F.col("label").cast("double")))
+    return classification_report(scored, positive).where(F.col("class") == positive).select(
+        "precision", "recall", F.lit(float(auc)).alias("auc"), F.lit(target).alias("target"),
+        (F.col("precision") >= target).alias("meets_target"))

@@ -1,9 +1,9 @@
 """Model jobs: the training table, the top-30 classifier and its evaluation.
 
-``train_top30_classifier`` persists its outputs (split membership, fitted
-pipeline, scored test rows, metrics) in a folder scoped to the running
-Spark application; the evaluation and scoring jobs reuse them when present
-and train first otherwise.
+``train_top30_classifier`` publishes its outputs (split membership, fitted
+pipeline, scored test rows, metrics) as a new version that outlives the Spark
+application; the evaluation and scoring jobs use the latest version and train
+first only if there is none.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from peloton.operators import history as H
 from peloton.operators.quantiles import exact_quantiles
 from peloton.operators.sequence import first_k_by_hash, row_hash
 from peloton.plans.inputs import RESULTS_CTE, results, riders_expanded
-from peloton.session import cut_lineage, run_dir
+from peloton.session import cut_lineage, new_folder, run_dir, work_dir
 from peloton.sources import sinks
 
 SEED = 12
@@ -135,29 +135,41 @@ def train_top30_classifier_to(spark: SparkSession, source_dir: str, root: str, c
     return scored.select(*KEYS, "label", "prediction", "p0", "p1")
 
 
-def _top30_root(spark: SparkSession, source_dir: str) -> str:
-    return run_dir(spark, source_dir, "top30")
+def _latest_top30(spark: SparkSession, source_dir: str) -> str | None:
+    """The folder of the model published last, in this or an earlier application."""
+    published = work_dir(spark, source_dir, "top30", "published")
+    if not sinks.table_exists(spark, published):
+        return None
+    return spark.read.parquet(published).agg(F.max_by("folder", "trained_at")).first()[0]
 
 
 def train_top30_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fit the scaled logistic top-30 model on four fifths; return the scored test fifth."""
-    return train_top30_classifier_to(spark, source_dir, _top30_root(spark, source_dir))
+    """Fit the scaled logistic top-30 model on four fifths; return the scored test fifth.
+
+    Each call publishes a new version, which other jobs then use.
+    """
+    folder = new_folder(spark, source_dir, "top30")
+    scored = train_top30_classifier_to(spark, source_dir, folder)
+    (spark.range(1).select(F.lit(folder).alias("folder"), F.current_timestamp().alias("trained_at"))
+     .write.mode("append").parquet(work_dir(spark, source_dir, "top30", "published")))
+    return scored
+
+
+def top30_folder(spark: SparkSession, source_dir: str) -> str:
+    """Where the latest top-30 model lies; trains one only if there is none yet."""
+    if _latest_top30(spark, source_dir) is None:
+        train_top30_classifier(spark, source_dir)
+    return _latest_top30(spark, source_dir)
 
 
 def scored_test_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Scored held-out rows of this application's top-30 model, training it first if needed."""
-    root = _top30_root(spark, source_dir)
-    if not sinks.table_exists(spark, f"{root}/scored"):
-        train_top30_classifier_to(spark, source_dir, root)
-    return spark.read.parquet(f"{root}/scored")
+    """Scored held-out rows of the latest top-30 model."""
+    return spark.read.parquet(f"{top30_folder(spark, source_dir)}/scored")
 
 
 def saved_top30_model(spark: SparkSession, source_dir: str) -> PipelineModel:
-    """The saved top-30 pipeline of this application, loaded from storage (trained first if needed)."""
-    root = _top30_root(spark, source_dir)
-    if not sinks.table_exists(spark, f"{root}/scored"):
-        train_top30_classifier_to(spark, source_dir, root)
-    return PipelineModel.load(f"{root}/model")
+    """The latest top-30 pipeline, loaded from storage."""
+    return PipelineModel.load(f"{top30_folder(spark, source_dir)}/model")
 
 
 def top30_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -186,7 +198,7 @@ def score_new_results(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def explain_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per held-out row and feature: coefficient x scaled value (sums to the log-odds)."""
-    root = _top30_root(spark, source_dir)
+    root = top30_folder(spark, source_dir)
     model = saved_top30_model(spark, source_dir)
     test = spark.read.parquet(f"{root}/membership").where(F.col("is_test"))
     return LR.contributions(model, test, KEYS)
@@ -244,7 +256,7 @@ def _held_out_metrics(name: str, scored: DataFrame) -> tuple:
 
 def tree_ensemble_top30(spark: SparkSession, source_dir: str) -> DataFrame:
     """Random forest and gradient-boosted trees against the logistic model, on the same split."""
-    root = _top30_root(spark, source_dir)
+    root = top30_folder(spark, source_dir)
     scored_lr = scored_test_rows(spark, source_dir)
     membership = spark.read.parquet(f"{root}/membership")
     assembler = VectorAssembler(inputCols=schemas.FEATURES, outputCol="features")
@@ -266,7 +278,7 @@ def tree_ensemble_top30(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gc_regression(spark: SparkSession, source_dir: str) -> DataFrame:
     """Linear regression of the race standing on the other features; coefficients and fit."""
-    root = _top30_root(spark, source_dir)
+    root = top30_folder(spark, source_dir)
     scored_test_rows(spark, source_dir)
     membership = spark.read.parquet(f"{root}/membership")
     feats = [f for f in schemas.FEATURES if f != "gc"]

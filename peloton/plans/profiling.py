@@ -276,7 +276,7 @@ WHERE d IS NOT NULL GROUP BY 1
 
 def profile_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Long-form profile of stage_results: shape, types, statistics, distinct, top, sample."""
-    return P.profile_table(_stage_results(spark, source_dir), ["source_file", "source_row"])
+    return P.profile_table(read_stored(spark, source_dir, "stage_results"), ["source_file", "source_row"])
 
 
 PROFILE_SOURCES = ["stage_results", "rider_infos", "rider_urls", "team_urls", "results_export"]

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peloton import schemas
 from peloton.operators import reconcile as R
 from peloton.sources.tables import read_source, read_stored
 
@@ -86,3 +87,28 @@ UNION ALL SELECT 'overlap_first100', (SELECT n_first100 FROM ({VALUE_OVERLAP_SQL
 UNION ALL SELECT 'overlap_all', (SELECT n_all FROM ({VALUE_OVERLAP_SQL}))
 UNION ALL SELECT 'key_matches', (SELECT matched_rows FROM ({KEY_MATCH_COUNT_SQL}))
 """
+
+
+RESULT_KEYS = ["race_url", "stage_name", "date_raw", "rider"]
+_VALUES = [c for c in schemas.RESULT_VALUE_COLUMNS if c not in RESULT_KEYS]
+
+
+def diff_results_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every result that the season sheets and the legacy export disagree on, with the differing columns."""
+    return R.differences(*_sides(spark, source_dir), RESULT_KEYS, _VALUES)
+
+
+DIFF_RESULTS_EXPORT_SQL = f"""
+WITH a AS (SELECT DISTINCT {", ".join(schemas.RESULT_VALUE_COLUMNS)} FROM stage_results),
+b AS (SELECT DISTINCT {", ".join(schemas.RESULT_VALUE_COLUMNS)} FROM results_export),
+n AS (SELECT {", ".join(RESULT_KEYS)}, count_if(side = 'a') AS n_a, count_if(side = 'b') AS n_b
+      FROM (SELECT 'a' AS side, * FROM a UNION ALL SELECT 'b', * FROM b) GROUP BY ALL),
+x AS (SELECT {", ".join(RESULT_KEYS)}, count(*) AS n_x FROM (SELECT * FROM a INTERSECT SELECT * FROM b) GROUP BY ALL),
+d AS (SELECT n.* FROM n LEFT JOIN x ON {" AND ".join(f"n.{c} IS NOT DISTINCT FROM x.{c}" for c in RESULT_KEYS)}
+      WHERE coalesce(n_x, 0) < greatest(n_a, n_b))
+SELECT {", ".join(RESULT_KEYS)}, CASE WHEN n_b = 0 THEN 'only_a' WHEN n_a = 0 THEN 'only_b' ELSE 'several' END AS status,
+       NULL AS column, NULL AS value_a, NULL AS value_b FROM d WHERE n_a <> 1 OR n_b <> 1
+""" + "\n".join(f"""UNION ALL SELECT {", ".join(f"d.{k}" for k in RESULT_KEYS)}, 'changed', '{c}', a.{c}::VARCHAR, b.{c}::VARCHAR
+FROM d JOIN a ON {" AND ".join(f"d.{k} IS NOT DISTINCT FROM a.{k}" for k in RESULT_KEYS)}
+       JOIN b ON {" AND ".join(f"d.{k} IS NOT DISTINCT FROM b.{k}" for k in RESULT_KEYS)}
+WHERE n_a = 1 AND n_b = 1 AND a.{c} IS DISTINCT FROM b.{c}""" for c in _VALUES)

@@ -7,13 +7,11 @@ from its checkpoint instead of starting over.
 
 from __future__ import annotations
 
-import hashlib
-
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from peloton.plans.inputs import RESULTS_CTE, riders_expanded
-from peloton.plans.modelling import saved_top30_model
-from peloton.model.logistic import coefficients
+from peloton.plans.modelling import top30_folder
 from peloton.session import work_dir
 from peloton.streaming import results as S
 
@@ -62,11 +60,7 @@ WHERE rider IS NOT NULL AND race_name IS NOT NULL AND season IS NOT NULL GROUP B
 
 def stream_score_results(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top-30 probabilities of qualifying rows, scored as rows arrive with the saved model."""
-    model = saved_top30_model(spark, source_dir)
-    intercept, coef = coefficients(model)
-    # The checkpoint is tied to the model it scores with: a refit with other
-    # coefficients starts a new stream, an identical one resumes.
-    stamp = hashlib.md5(repr((round(intercept, 9), sorted((k, round(v, 9)) for k, v in coef.items())))
-                        .encode()).hexdigest()[:12]
-    return S.live_scores(spark, _sheets(source_dir), work_dir(spark, source_dir, "stream_scores", stamp), model,
+    folder = top30_folder(spark, source_dir)
+    # Each model version has its own checkpoint: a newer model starts a new stream, the same one resumes.
+    return S.live_scores(spark, _sheets(source_dir), f"{folder}/stream", PipelineModel.load(f"{folder}/model"),
                          riders_expanded(spark, source_dir))

@@ -67,12 +67,25 @@ RESULTS_EXPORT = T.StructType(
        if f.name not in ("source_file", "source_row", "scraped_at")]
 )
 
+# Captures of the rider sheet over the years.
+RIDER_SNAPSHOTS = T.StructType([
+    T.StructField("snapshot_id", T.LongType()),
+    T.StructField("captured_on", T.DateType()),
+    T.StructField("fullname", T.StringType()),
+    T.StructField("birthdate", T.StringType()),
+    T.StructField("height", T.DoubleType()),
+    T.StructField("weight", T.DoubleType()),
+    T.StructField("pps", T.StringType()),
+    T.StructField("rdr", T.StringType()),
+])
+
 SOURCES = {
     "stage_results": STAGE_RESULTS,
     "rider_infos": RIDER_INFOS,
     "rider_urls": RIDER_URLS,
     "team_urls": TEAM_URLS,
     "results_export": RESULTS_EXPORT,
+    "rider_snapshots": RIDER_SNAPSHOTS,
 }
 
 # Result columns carried unchanged into the warehouse race_results table.

@@ -73,6 +73,11 @@ def run_dir(spark: SparkSession, source_dir: str, *parts: str) -> str:
     return work_dir(spark, source_dir, "runs", app, *parts)
 
 
+def new_folder(spark: SparkSession, source_dir: str, name: str) -> str:
+    """A folder for one run's output, which no other run writes to."""
+    return work_dir(spark, source_dir, name, uuid.uuid4().hex)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` usable by pointing it at the shared folder."""
     d = shared_dir(spark)

@@ -14,7 +14,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-SOURCES = ["stage_results", "rider_infos", "rider_urls", "team_urls", "results_export"]
+SOURCES = ["stage_results", "rider_infos", "rider_urls", "team_urls", "results_export", "rider_snapshots"]
 
 
 def data_dir(scale: str = "sf0.01") -> str:
