@@ -23,7 +23,7 @@ from peloton.llm.segments import blocks
 from peloton.session import ensure_checkpoint_dir
 
 STEPS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)  # odd, so each has an inverse modulo 2 ** 64
-BLOCK_CHARS = 6_000_000
+BLOCK_CHARS = 2_000_000
 BROADCAST_BYTES = 32 << 20
 
 
@@ -64,6 +64,7 @@ def _lookups(docs: DataFrame, block: int, n_buckets: int) -> DataFrame:
                 words = [text.encode().split() for text in texts]
                 sizes = np.array([len(w) for w in words])
                 codes = window_codes(word_codes([w for own in words for w in own]), block, STEPS[0])
+                del words
                 doc = np.repeat(np.arange(len(texts)), sizes)
                 place = np.arange(len(doc)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
                 inside = np.flatnonzero(place[:len(codes)] + block <= sizes[doc[:len(codes)]])
@@ -91,12 +92,13 @@ def _anchored(lookups: DataFrame, block: int) -> DataFrame:
     """Which blocks of each document hold a window found as an anchor: ``doc_id, part, bits``, 64 blocks a part."""
     def hits(rows: list[tuple]) -> pd.DataFrame:
         counts = [_unplanes(r[1]) for r in rows]
-        ids = np.repeat(np.concatenate([np.frombuffer(r[0], np.int64) for r in rows]), np.concatenate(counts))
+        known, ids = np.unique(np.concatenate([np.frombuffer(r[0], np.int64) for r in rows]), return_inverse=True)
+        ids = np.repeat(ids.astype(np.int32), np.concatenate(counts))
         places = []
         for count, row in zip(counts, rows):
             total = np.cumsum(_unplanes(row[2]), dtype=np.int64)
             ends = np.cumsum(count)
-            places.append(total - np.repeat(np.r_[0, total[ends[:-1] - 1]], count))
+            places.append((total - np.repeat(np.r_[0, total[ends[:-1] - 1]], count)).astype(np.int32))
         place, codes = np.concatenate(places), np.concatenate([_unplanes(r[3]) for r in rows])
         order = np.argsort(codes)
         codes, ids, place = codes[order], ids[order], place[order]
@@ -104,8 +106,8 @@ def _anchored(lookups: DataFrame, block: int) -> DataFrame:
         found = np.maximum.reduceat(ids, starts) > np.minimum.reduceat(ids, starts)
         found &= np.logical_or.reduceat(place % block == 0, starts)
         found = np.repeat(found, np.diff(np.r_[starts, len(codes)]))
-        cell = place[found] // block
-        return pd.DataFrame({"doc_id": ids[found], "part": cell // 64,
+        cell = place[found].astype(np.int64) // block
+        return pd.DataFrame({"doc_id": known[ids[found]], "part": cell // 64,
                              "bits": np.left_shift(np.int64(1), cell % 64)}).drop_duplicates()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
