@@ -237,7 +237,7 @@ def _with_repeats(docs: DataFrame, width: int, doc_id: str, text: str) -> DataFr
               .select(F.col("_id").alias("doc_id"), F.col("_mark").alias("mark"), F.col("_text").alias("text")))
 
     chars = digests.agg(F.coalesce(F.sum("chars"), F.lit(0))).first()[0]
-    n_buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), chars // 20_000_000)
+    n_buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), chars // 8_000_000)
     anchored = _anchored(_lookups(single.select("doc_id", "text"), block, n_buckets), block)
     windows = _long_windows(_attach(single, anchored, ["doc_id"], "inner", "parts"), block, width)
     earliest = (windows.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
