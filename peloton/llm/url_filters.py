@@ -37,12 +37,21 @@ def subtree(place: str, verdict: str) -> list[Rule]:
     return [Rule(place, f"{lead}{place}*", verdict, 1000 + len(place)) for lead in ("", "*.")]
 
 
+def blocked(name: str, *globs: str) -> list[Rule]:
+    """General rules under one name, which give way to those for single sites."""
+    return [Rule(name, glob, "block", 1) for glob in globs]
+
+
 # Addresses that rarely hold prose: gambling and adult sites, logins, baskets, feeds and files of other kinds.
-DEFAULT_RULES = tuple(
-    Rule(glob, glob, "block", 1) for glob in (
-        "*casino*/*", "*bets*/*", "*poker*/*", "*porn*/*", "*xxx*/*", "*/login*", "*/signin*", "*/cart*",
-        "*/checkout*", "*/feed/*", "*.xml", "*.json", "*.jpg", "*.png", "*.gif", "*.css", "*.js", "*.zip", "*.exe",
-    ))
+# A host can come without a path, and a part of a path can be its first or a later one: two globs each.
+DEFAULT_RULES = (
+    *(rule for word in ("casino", "bets", "poker", "porn", "xxx")
+      for rule in blocked(word, f"*{word}*", f"*{word}*/*")),
+    *(rule for start in ("/login", "/signin", "/cart", "/checkout", "/feed/")
+      for rule in blocked(start, f"*{start}*", f"*/*{start}*")),
+    *(rule for ending in (".xml", ".json", ".jpg", ".png", ".gif", ".css", ".js", ".zip", ".exe")
+      for rule in blocked(ending, f"*/*{ending}")),
+)
 
 
 class Automaton:
