@@ -37,20 +37,28 @@ def subtree(place: str, verdict: str) -> list[Rule]:
     return [Rule(place, f"{lead}{place}*", verdict, 1000 + len(place)) for lead in ("", "*.")]
 
 
-def blocked(name: str, *globs: str) -> list[Rule]:
-    """General rules under one name, which give way to those for single sites."""
-    return [Rule(name, glob, "block", 1) for glob in globs]
+def general(name: str, *globs: str, verdict: str = "block", rank: int = 1) -> list[Rule]:
+    """Rules under one name that hold for all sites and give way to those for single ones."""
+    return [Rule(name, glob, verdict, rank) for glob in globs]
 
 
 # Addresses that rarely hold prose: gambling and adult sites, logins, baskets, feeds and files of other kinds.
 # A host can come without a path, and a part of a path can be its first or a later one: two globs each.
 DEFAULT_RULES = (
-    *(rule for word in ("casino", "bets", "poker", "porn", "xxx")
-      for rule in blocked(word, f"*{word}*", f"*{word}*/*")),
-    *(rule for start in ("/login", "/signin", "/cart", "/checkout", "/feed/")
-      for rule in blocked(start, f"*{start}*", f"*/*{start}*")),
+    *(rule for word in ("casino", "poker", "porn", "xxx", "sportbets", "sportsbets", "freebets", "livebets",
+                        "onlinebets", "betsson", "betsafe")
+      for rule in general(word, f"*{word}*", f"*{word}*/*")),
+    # Many other names hold these letters (alphabets, tibetsociety), so the word has to stand alone or at a hyphen.
+    *general("bets", *(f"{lead}bets{end}*{path}" for lead in ("", "*.", "*-") for end in ".-" for path in ("", "/*"))),
+    # Names that only share letters with a word above: places, a plant, a furniture shop and a given name.
+    *(rule for word in ("pornic", "pornainen", "pokeroot", "xxxlutz", "siriporn")
+      for rule in general(word, f"*{word}*", f"*{word}*/*", verdict="allow", rank=2)),
+    # These words end with their part of the path or before its ending: /cart, /cart/1 and /cart.php, not /cartoons.
+    *(rule for start in ("/login", "/signin", "/cart", "/checkout") for end in ("", "/*", ".*", ";*")
+      for rule in general(start, f"*{start}{end}", f"*/*{start}{end}", rank=3)),
+    *general("/feed/", "*/feed/*", "*/*/feed/*", rank=3),
     *(rule for ending in (".xml", ".json", ".jpg", ".png", ".gif", ".css", ".js", ".zip", ".exe")
-      for rule in blocked(ending, f"*/*{ending}")),
+      for rule in general(ending, f"*/*{ending}", rank=3)),
 )
 
 
