@@ -66,7 +66,10 @@ def pack(ids: Iterable[int]) -> bytes:
 
 
 class Codec:
-    """Encodes text segments with both libraries and notes where they differ."""
+    """Encodes text segments with the rebuilt tokenizer, checked against the original library.
+
+    Where the two differ, that is noted and the original's ids are returned.
+    """
 
     def __init__(self, model_path: str):
         model = spm.read_model(model_path)
@@ -84,25 +87,26 @@ class Codec:
             self.differing.clear()
             self.altered.clear()
         texts = [" " + s for s in segments] if self.by_segment else segments
-        wanted = self.original.encode(texts, num_threads=1)
+        ids = [found.ids for i in range(0, len(texts), 4096)
+               for found in self.rebuilt.encode_batch_fast(texts[i:i + 4096], add_special_tokens=False)]
         # Texts that can be cut into segments can be joined from them, so many are checked at once.
         size = 256 if self.by_segment else 1
         groups = [range(i, min(i + size, len(texts))) for i in range(0, len(texts), size)]
-        for group, same, back in self._compare(texts, wanted, groups):
+        for group, wanted, same, back in self._compare(texts, ids, groups):
             if not (same and back):
-                for (i,), same, back in self._compare(texts, wanted, [(i,) for i in group]):
+                for (i,), wanted, same, back in self._compare(texts, ids, [(i,) for i in group]):
+                    ids[i] = wanted
                     self.differing.update([segments[i]] * (not same))
                     self.altered.update([segments[i]] * (not back))
-        return map(pack, wanted)
+        return map(pack, ids)
 
-    def _compare(self, texts: list[str], wanted: list[list[int]], groups: list) -> Iterator[tuple]:
-        """Per group of texts: whether the rebuilt tokenizer encodes them as wanted, and decodes that back."""
+    def _compare(self, texts: list[str], ids: list[list[int]], groups: list) -> Iterator[tuple]:
+        """Per group of texts: the original library's ids, if ``ids`` are the same, if the text comes back."""
         joined = ["".join(texts[i] for i in group) for group in groups]
-        ids = [[*chain.from_iterable(wanted[i] for i in group)] for group in groups]
-        encoded = self.rebuilt.encode_batch_fast(joined, add_special_tokens=False)
-        decoded = self.rebuilt.decode_batch(ids, skip_special_tokens=False)
-        for group, text, own, found, back in zip(groups, joined, ids, encoded, decoded):
-            yield group, found.ids == own, back == text
+        original = self.original.encode(joined, num_threads=1)
+        decoded = self.rebuilt.decode_batch(original, skip_special_tokens=False)
+        for group, text, wanted, back in zip(groups, joined, original, decoded):
+            yield group, wanted, wanted == [*chain.from_iterable(ids[i] for i in group)], back == text
 
     def encode(self, texts: list[str]) -> Iterator[tuple[bytes, bool, bool]]:
         """Per text: packed ids, whether the libraries agree, whether decoding gives the text back."""
