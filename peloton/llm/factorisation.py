@@ -130,10 +130,9 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, *, metadata: list[str] |
                                 "structure": [describe(t)[1] for t in batch["text"]],
                                 "metadata": batch["metadata"], "label": batch["label"]})
 
-    sample = labelled_sample(docs, labels, label, max_rows)
-    rows = (sample.select("label", *_input_columns(metadata or [], text))
-            .mapInPandas(run, "words array<int>, structure array<double>, metadata array<long>, label double")
-            .toPandas())
+    sample = labelled_sample(docs, labels, label, max_rows, _input_columns(metadata or [], text))
+    rows = sample.mapInPandas(
+        run, "words array<int>, structure array<double>, metadata array<long>, label double").toPandas()
     rows = rows.assign(key=[(len(w), *s) for w, s in zip(rows["words"], rows["structure"])]).sort_values("key")
     return train(list(zip(rows["words"], rows["structure"], rows["metadata"])), rows["label"].to_numpy(float))
 

@@ -24,9 +24,8 @@ def fit_rules(docs: DataFrame, labels: DataFrame, *, label: str = "quality",
         for batch in batches:
             yield pd.DataFrame({"x": [describe(t)[1] for t in batch["text"]], "y": batch["label"]})
 
-    sample = labelled_sample(docs, labels, label, max_rows)
-    rows = (sample.select(F.coalesce("text", F.lit("")).alias("text"), "label")
-            .mapInPandas(measure, "x array<double>, y double").toPandas())
+    sample = labelled_sample(docs, labels, label, max_rows, [F.coalesce("text", F.lit("")).alias("text")])
+    rows = sample.mapInPandas(measure, "x array<double>, y double").toPandas()
     x = np.array(rows["x"].tolist(), float).reshape(-1, len(FEATURES))
     order = np.lexsort([*x.T, rows["y"]])  # the fit doesn't depend on the order in which rows arrive
     return boosted_trees.fit(x[order], rows["y"].to_numpy(float)[order], MONOTONE)

@@ -58,13 +58,16 @@ def is_held_out(doc_id: str) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
-    """Documents with a 0/1 label, for fitting: none that are held out, and ``max_rows`` of them at most.
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int, columns: list[Column]) -> DataFrame:
+    """The given columns and the 0/1 ``label`` of documents to fit on: none held out, ``max_rows`` at most.
 
-    Adds ``label`` to the columns of ``docs``.  Rows are chosen by a hash of
-    their id.  The chosen ids are few, so they are broadcast and texts stay in place.
+    Documents are chosen by a hash of their id.  The chosen ids are few, so they
+    are broadcast and other texts stay in place.  Of rows that share an id one is
+    kept, chosen by a hash of its columns; tasks drop the others before the shuffle.
     """
     chosen = (labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & ~is_held_out("doc_id"))
               .groupBy("doc_id").agg(F.min(label).cast("double").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
-    return docs.drop("label").join(F.broadcast(chosen), "doc_id")
+    rows = docs.select("doc_id", F.struct(*columns).alias("row")).join(F.broadcast(chosen), "doc_id")
+    return (rows.groupBy("doc_id", "label").agg(F.min_by("row", F.xxhash64("row")).alias("row"))
+            .select("label", "row.*"))
