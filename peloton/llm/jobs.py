@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peloton.llm import (factorisation, neighbours, packing, personal_data, quality_rules, repeats,
+from peloton.llm import (alignment, byte_bpe, factorisation, neighbours, packing, personal_data, quality_rules, repeats,
                          sentencepiece_codec, simhash, token_counts, url_filters)
 from peloton.llm.statistics import is_held_out
 
@@ -113,3 +113,21 @@ def find_private_spans(spark: SparkSession, source_dir: str) -> DataFrame:
               for kind in personal_data.KINDS]
     return base.select("doc_id", *counts, F.sha2(_listed("base").cast("binary"), 256).alias("base_sha256"),
                        _listed("spans").alias("spans"))
+
+
+def encode_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document encoded by a multilingual byte-level BPE and decoded again, with digests of ids and bytes."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    found = byte_bpe.decode(byte_bpe.encode(read(spark, source_dir, "documents"), ranks), ranks)
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256)
+                        .alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"))
+
+
+def align_tokenizers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How two tokenizers' tokens of every document overlap, and how common its links are in all documents."""
+    found = alignment.align(read(spark, source_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                            tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return alignment.score_links(found.withColumn("groups", digest)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))

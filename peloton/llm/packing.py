@@ -47,7 +47,7 @@ def _byte_of() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def _fast_core(spec: dict) -> tiktoken.Encoding | None:
+def byte_level_core(spec: dict) -> tiktoken.Encoding | None:
     """The same byte-pair encoder run by tiktoken, which takes a quarter of the time on short segments.
 
     That is possible where a token's id is its rank among the merges, and where
@@ -93,7 +93,7 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        core = _fast_core(spec)
+        core = byte_level_core(spec)
         self.ids_of = core and _SegmentIds(core.encode_ordinary)
         self.added = [token["content"] for token in spec["added_tokens"]]
 

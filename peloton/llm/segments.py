@@ -7,11 +7,14 @@ lookup per segment is many times faster than encoding whole texts.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 # Characters of text split at a time; bounds the memory that segments take.
 BLOCK_CHARS = 2_000_000
+_TWO_WHITE = re.compile(r"\s\s")
+_CUT = re.compile(r"(?<=\S)(?= )")
 
 
 def blocks(texts: Iterable[str], max_chars: int = BLOCK_CHARS) -> Iterator[list[str]]:
@@ -27,6 +30,18 @@ def blocks(texts: Iterable[str], max_chars: int = BLOCK_CHARS) -> Iterator[list[
         yield block
 
 
+def spaced(text: str) -> list[str]:
+    """The text cut before each space that follows a character other than white space.
+
+    Neither byte-level split patterns nor pieces led by a space mark reach
+    across these places.  The first segment can be empty.
+    """
+    if _TWO_WHITE.search(text):
+        return _CUT.split(text)
+    first, *rest = text.split(" ")
+    return [first, *[" " + word for word in rest]]
+
+
 class SegmentTable(dict):
     """What an encoder returns for each segment, in two tiers.
 
