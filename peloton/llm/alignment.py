@@ -70,7 +70,7 @@ class TokenPair:
         self.lengths = [np.array([*map(len, tokens)]) for tokens in (self.first_bytes, self.second_bytes)]
         self.names = [f"{i}{mark}" for i in range(len(self.first_bytes)) for mark in ",|"]
         self.names += [f"{i}{mark}" for i in range(len(self.second_bytes)) for mark in ",;"]
-        self.table = SegmentTable(self._encode, max_chars=6_000_000)
+        self.table = SegmentTable(self._encode, max_chars=4_000_000)
 
     def _encode(self, segments: list[str]) -> Iterator[tuple[bytes, bytes] | None]:
         """Per segment: packed ids of each kind; None where the tokens don't spell it out."""
@@ -157,6 +157,7 @@ def align(docs: DataFrame, byte_level_path: str, pieces_path: str, *, doc_id: st
                 found.insert(0, "doc_id", batch["doc_id"][at:at + len(block)].to_numpy())
                 at += len(block)
                 yield found
+        both.table.forget()
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     return rows.mapInPandas(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_a long, n_b long, "

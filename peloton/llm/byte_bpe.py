@@ -148,7 +148,7 @@ class Encoder:
     def __init__(self, ranks_path: str, pattern: str):
         self.ranks, self.split = read_ranks(ranks_path), regex.compile(pattern).findall
         self.short = ShortPieces(self.ranks)
-        self.table = SegmentTable(self._encode, max_chars=6_000_000)
+        self.table = SegmentTable(self._encode, max_chars=4_000_000)
 
     def _encode(self, segments: list[str]) -> Iterator[bytes]:
         split = [[piece.encode() for piece in self.split(segment)] for segment in segments]
@@ -192,6 +192,7 @@ def encode(docs: DataFrame, ranks_path: str, *, pattern: str = SPLIT_PATTERN, do
             for block in blocks(batch["text"]):
                 yield batch[["doc_id"]][at:at + len(block)].assign(ids=encoder.encode(block))
                 at += len(block)
+        encoder.table.forget()
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     return rows.mapInPandas(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>")

@@ -111,15 +111,15 @@ def train(rows: list[tuple], labels: np.ndarray, *, factors: int = 8, epochs: in
     return Machine(edges, bias, weights)
 
 
-def _input_columns(metadata: list[str], text: str) -> list[Column]:
+def _input_columns(metadata: dict[str, Column], text: str) -> list[Column]:
     """The text, and the slots of the metadata values; null values have a slot of their own."""
-    slots = [F.crc32(F.concat_ws("=", F.lit(name), F.col(name).cast("string")).cast("binary")) % META_SLOTS
-             for name in metadata]
+    slots = [F.crc32(F.concat_ws("=", F.lit(name), value.cast("string")).cast("binary")) % META_SLOTS
+             for name, value in metadata.items()]
     return [F.coalesce(F.col(text), F.lit("")).alias("text"), F.array(*slots).cast("array<long>").alias("metadata")]
 
 
-def fit_classifier(docs: DataFrame, labels: DataFrame, *, metadata: list[str] | None = None, label: str = "quality",
-                   max_rows: int = 12_000, text: str = "text") -> Machine:
+def fit_classifier(docs: DataFrame, labels: DataFrame, *, metadata: dict[str, Column] | None = None,
+                   label: str = "quality", max_rows: int = 12_000, text: str = "text") -> Machine:
     """A machine fitted to ``max_rows`` labelled documents at most.
 
     Tasks turn their texts into slots and statistics; only those reach the driver.
@@ -130,7 +130,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, *, metadata: list[str] |
                                 "structure": [describe(t)[1] for t in batch["text"]],
                                 "metadata": batch["metadata"], "label": batch["label"]})
 
-    sample = labelled_sample(docs, labels, label, max_rows, _input_columns(metadata or [], text))
+    sample = labelled_sample(docs, labels, label, max_rows, _input_columns(metadata or {}, text))
     rows = sample.mapInPandas(
         run, "words array<int>, structure array<double>, metadata array<long>, label double").toPandas()
     rows = rows.assign(key=[(len(w), *s) for w, s in zip(rows["words"], rows["structure"])]).sort_values("key")
@@ -152,7 +152,7 @@ def _scorer(docs: DataFrame, machine: Machine):
     return run
 
 
-def score(docs: DataFrame, machine: Machine, *, metadata: list[str] | None = None, doc_id: str = "doc_id",
+def score(docs: DataFrame, machine: Machine, *, metadata: dict[str, Column] | None = None, doc_id: str = "doc_id",
           text: str = "text") -> DataFrame:
     """One row per input row: ``doc_id, score``, the probability that a text is good.
 
@@ -165,17 +165,20 @@ def score(docs: DataFrame, machine: Machine, *, metadata: list[str] | None = Non
         for batch in batches:
             yield batch[["doc_id"]].assign(score=scores(batch))
 
-    rows = docs.select(F.col(doc_id).alias("doc_id"), *_input_columns(metadata or [], text))
+    rows = docs.select(F.col(doc_id).alias("doc_id"), *_input_columns(metadata or {}, text))
     return rows.mapInPandas(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, score double")
 
 
-def select_good(docs: DataFrame, machine: Machine, threshold: float, *, metadata: list[str] | None = None,
+def select_good(docs: DataFrame, machine: Machine, threshold: float, *, metadata: dict[str, Column] | None = None,
                 text: str = "text") -> DataFrame:
-    """The rows whose text scores ``threshold`` or more, as they are and with all columns."""
+    """The rows whose text scores ``threshold`` or more, as they are and with all columns.
+
+    A null text scores as an empty one; rows that repeat all stay or all go.
+    """
     scores = _scorer(docs, machine)
 
     @F.pandas_udf("double")
     def score_of(texts: pd.Series, slots: pd.Series) -> pd.Series:
         return pd.Series(scores(pd.DataFrame({"text": texts, "metadata": slots})))
 
-    return docs.where(score_of(*_input_columns(metadata or [], text)) >= threshold)
+    return docs.where(score_of(*_input_columns(metadata or {}, text)) >= threshold)

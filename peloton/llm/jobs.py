@@ -16,10 +16,21 @@ from peloton.llm import (alignment, byte_bpe, factorisation, neighbours, packing
                          sentencepiece_codec, simhash, token_counts, url_filters)
 from peloton.llm.statistics import is_held_out
 
-SIZE_CLASS = ["size_class"]
+def expect_long_texts(spark: SparkSession, rows: int = 1000) -> None:
+    """Have Spark hand texts to Python in small batches, for the rest of the session.
+
+    The usual 10,000 rows a batch take hundreds of megabytes where texts are
+    long, and both the JVM and the Python workers keep much of that.  A smaller
+    setting stays as it is.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, rows)
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    if table == "documents":
+        expect_long_texts(spark)
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{table}.parquet")
 
 
@@ -33,16 +44,16 @@ def count_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     return token_counts.token_counts(read(spark, source_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
 
 
-def with_size_class(docs: DataFrame) -> DataFrame:
-    """Adds the power of two below the length of the text, as metadata for the classifier."""
-    return docs.withColumn("size_class", F.floor(F.log2(F.length("text") + F.lit(1))))
+def size_class() -> dict[str, Column]:
+    """The power of two below the length of the text, as metadata for the classifier."""
+    return {"size_class": F.floor(F.log2(F.length("text") + F.lit(1)))}
 
 
 def score_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """A quality score of every document, by a classifier fitted to those labelled and not held out."""
-    docs = with_size_class(read(spark, source_dir, "documents"))
-    machine = factorisation.fit_classifier(docs, read(spark, source_dir, "labels"), metadata=SIZE_CLASS)
-    return (factorisation.score(docs, machine, metadata=SIZE_CLASS)
+    docs = read(spark, source_dir, "documents")
+    machine = factorisation.fit_classifier(docs, read(spark, source_dir, "labels"), metadata=size_class())
+    return (factorisation.score(docs, machine, metadata=size_class())
             .select("doc_id", is_held_out("doc_id").alias("held_out"), "score",
                     (F.col("score") >= 0.3).cast("int").alias("predicted")))
 
@@ -105,12 +116,12 @@ def _listed(spans: str) -> Column:
 
 
 def find_private_spans(spark: SparkSession, source_dir: str) -> DataFrame:
-    """E-mail and IP addresses, card and phone numbers in every document, counted and located."""
+    """Addresses, numbers of people and credentials in every document; those with a check of their own are counted."""
     docs = read(spark, source_dir, "documents").select("doc_id", "text")
     found = personal_data.find_personal_data(docs, personal_data.fit_spans(docs))
     base = found.withColumn("base", F.filter("spans", lambda s: s["base"]))
     counts = [F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in personal_data.KINDS]
+              for kind in personal_data.CHECKED]
     return base.select("doc_id", *counts, F.sha2(_listed("base").cast("binary"), 256).alias("base_sha256"),
                        _listed("spans").alias("spans"))
 

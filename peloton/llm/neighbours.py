@@ -34,8 +34,9 @@ class ProjectedTree:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, longest: float, seed: int = 11):
         self.map = np.random.default_rng(seed).normal(size=(vectors.shape[1] + 1, PROJECTIONS))
         self.longest = longest
-        rest = np.sqrt(np.maximum(longest ** 2 - (vectors ** 2).sum(axis=1), 0))
-        points = vectors @ self.map[:-1] + rest[:, None] * self.map[-1]
+        scaled = vectors / longest  # so that 32 bits hold them, whatever their size
+        rest = np.sqrt(np.maximum(1 - (scaled ** 2).sum(axis=1), 0))
+        points = scaled @ self.map[:-1] + rest[:, None] * self.map[-1]
         leaves, todo = [], [np.argsort(ids, kind="stable")]
         while todo:
             rows = todo.pop()
@@ -49,16 +50,17 @@ class ProjectedTree:
         self.high = np.array([points[rows].max(axis=0) for rows in leaves])
         self.ends = np.cumsum([len(rows) for rows in leaves])
         order = np.concatenate(leaves)
-        self.ids, self.vectors, self.rough = ids[order], vectors[order], vectors[order].astype(np.float32)
+        self.ids, self.vectors, self.rough = ids[order], vectors[order], scaled[order].astype(np.float32)
 
     def search(self, own: np.ndarray, queries: np.ndarray, k: int, miss: float) -> Iterator[tuple]:
         """``(query, ids, scores)`` of the ``k`` best rows for each query, leaving out rows with its own id."""
-        projected = queries @ self.map[:-1]
+        scaled = queries / self.longest
+        projected = scaled @ self.map[:-1]
         gaps = np.maximum(0, np.maximum(self.low - projected[:, None], projected[:, None] - self.high))
         bounds = (gaps ** 2).sum(axis=2)
         order = np.argsort(bounds, axis=1)
         scores = np.full((len(queries), len(self.ids)), -np.inf, np.float32)
-        rough, square = queries.astype(np.float32), (queries ** 2).sum(axis=1)
+        rough, square = scaled.astype(np.float32), (scaled ** 2).sum(axis=1)
         active, seen, n = np.arange(len(queries)), 0, len(self.ends)
         take = min(k + 1, len(self.ids))  # a query's own row may be among them
         while len(active):
@@ -73,14 +75,15 @@ class ProjectedTree:
             if seen == n:
                 break
             worst = -np.partition(-scores[active], take - 1, axis=1)[:, take - 1]
-            distance = np.maximum(square[active] + self.longest ** 2 - 2.0 * worst, 1e-9 * self.longest ** 2)
+            distance = np.maximum(square[active] + 1 - 2.0 * worst, 1e-9)
             ahead = bounds[active, order[active, seen]]
             active = active[chi_square_tail(ahead / distance, PROJECTIONS) > miss]
         for i, query in enumerate(queries):
             cut = -np.partition(-scores[i], take - 1)[take - 1]
-            near = np.flatnonzero((scores[i] >= cut - 1e-5 * self.longest * math.sqrt(square[i]))
+            near = np.flatnonzero((scores[i] >= cut - 1e-5 * math.sqrt(square[i]))
                                   & np.isfinite(scores[i]) & (self.ids != own[i]))
-            exact = self.vectors[near] @ query
+            # Added up from the first component to the last: equal vectors get equal scores wherever they lie.
+            exact = np.cumsum(self.vectors[near] * query, axis=1)[:, -1]
             best = np.lexsort([self.ids[near], -exact])[:k]
             yield own[i], self.ids[near][best], exact[best]
 

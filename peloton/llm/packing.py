@@ -72,10 +72,13 @@ class _SegmentIds(dict):
         super().__init__()
         self.encode, self.max_chars, self.chars = encode, max_chars, 0
 
+    def forget(self) -> None:
+        self.clear()
+        self.chars = 0
+
     def __missing__(self, segment: str) -> bytes:
         if self.chars > self.max_chars:
-            self.clear()
-            self.chars = 0
+            self.forget()
         self.chars += len(segment)
         ids = self[segment] = array("I", self.encode(segment[1:] if segment[:1] == _BARE else " " + segment)).tobytes()
         return ids
@@ -229,6 +232,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, *, end_id: int = 0, max
                     found += rows(packer.add(((key, ids), len(ids) // 4, prompt)))
                 yield pd.DataFrame(found, columns=columns)
         yield pd.DataFrame(rows(packer.finish()), columns=columns)
+        if encoder.ids_of is not None:
+            encoder.ids_of.forget()  # Spark keeps this Python worker for later stages
 
     prompt = F.coalesce(F.col(n_prompt).cast("int"), F.lit(0)) if n_prompt else F.lit(1)
     source = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"),

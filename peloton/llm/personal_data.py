@@ -2,7 +2,8 @@
 
 Patterns give candidate spans.  Labelers vote on each: its format, a gazetteer
 of known beginnings or endings, the words before it and the characters around
-it.  Expectation-maximisation estimates how reliable each labeler is from the
+it.  Credentials and bank accounts have no check of their own, so that the
+votes alone decide on them.  Expectation-maximisation estimates how reliable each labeler is from the
 counts of vote combinations, and a logistic classifier is trained on the
 result.  Spans that pass their kind's own check always stay; the classifier
 decides on the others.
@@ -21,7 +22,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-KINDS = ("email", "ip", "card", "phone")
+CHECKED = ("email", "ip", "card", "phone")  # kinds with a check that makes a match count by itself
+KINDS = (*CHECKED, "secret", "account")
 LABELERS = ("format", "gazetteer", "context", "edges")
 
 # Matches of these are the leftmost non-overlapping ones of the plain patterns
@@ -34,25 +36,36 @@ PATTERNS = {
     "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12}(?:[ -]?+[0-9])*+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-# Other ways to write the same: "name (at) host (dot) com", "(212) 555-0100".
+# Other ways to write the same: "name (at) host (dot) com", "(212) 555-0100"; and what only votes can judge:
+# the value in 'token = "..."' or "password: ...", and international account numbers.
 VARIANTS = {
     "email": r"\b[A-Za-z0-9._%+-]{1,64}+ ?[\[(]at[\])] ?[A-Za-z0-9-]{1,63}+"
              r"(?: ?(?:\.|[\[(]dot[\])]) ?[A-Za-z0-9-]{1,63}+){1,5}+(?!@)",
     "phone": r"(?<![0-9+().-])(?<![0-9][ -])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![ .-]?[0-9])",
+    "secret": r"(?i)(?<=(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)[\"']?\s?[:=]\s?[\"']?)"
+              r"(?<![A-Z0-9+/_.~$!-])[A-Z0-9+/_.~$!-]{8,500}+",
+    "account": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
 }
+SECRET_FORMAT = r"\A(?=.*[0-9])(?=.*[A-Za-z]).{10,}\z"
 MARKS = {"email": "@", "phone": "+"}  # characters without which a pattern can't match
 GAZETTEER = {
     "email": r"(?i)(com|org|net|edu|gov|info|io|co|uk|de|fr|es|it|nl|eu|ch|at|be|pl|us|ca|au|jp|in|br)\z",
     "ip": r"\A(?!0|127\.|255\.|22[4-9]\.|2[3-4][0-9]\.)",
     "card": r"\A(4|5[1-5]|2[2-7]|3[47]|3[068]|6011|65|62|35)",
     "phone": r"\A(\+(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])|\(?[2-9])",
+    "secret": r"\A(AKIA|gh[opsu]_|sk-|xox[abp]-|eyJ|[0-9a-f]{32,}\z|[A-Za-z0-9+/_-]{20,}\z)",
+    "account": r"\A(A[DELTZ]|B[AEGHRY]|C[HRYZ]|D[EKO]|E[ES]|F[IOR]|G[BEILRT]|H[RU]|I[ELST]|KW|L[BITUV]|M[CDEKRTU]"
+               r"|N[LO]|P[KLST]|QA|R[OS]|S[AEIKM]|T[NR]|UA|VG|XK)",
 }
 HINTS = {
     "email": r"(?i)(e-?mail|contact|write|reach|address)[^\n]{0,20}\z",
     "ip": r"(?i)(\bip\b|address|host|server|client|login|from)[^\n]{0,20}\z",
     "card": r"(?i)(card|visa|master|amex|credit|debit|payment)[^\n]{0,20}\z",
     "phone": r"(?i)(phone|tel|call|mobile|cell|fax|contact|whatsapp)[^\n]{0,20}\z",
+    "secret": r"(?i)([\"']|key\s?[:=]\s?|password\s?[:=]\s?)\z",
+    "account": r"(?i)(iban|account|konto|compte|cuenta|bank|transfer)[^\n]{0,20}\z",
 }
+EDGE = r"[\p{L}\p{N}_\"'=/]"  # a character that makes a span look like part of something else
 DOUBTS = r"(?i)(isbn|order|invoice|version|serial|part|sku|token|hash|\bid|build|release|section)[^\n]{0,20}\z"
 CONTEXT_CHARS = 40
 
@@ -74,6 +87,20 @@ def _passes(kind: str, value: Column) -> Column:
     return F.length(digits).between(9, 15) if kind == "phone" else F.lit(True)
 
 
+def _account_check(value: Column) -> Column:
+    """Whether the check digits of an international account number are right: modulo 97, letters from A = 10 on."""
+    plain = F.replace(value, F.lit(" "), F.lit(""))
+    turned = F.split(F.concat(F.substr(plain, F.lit(5)), F.left(plain, F.lit(4))), "")
+    return F.aggregate(turned, F.lit(0), lambda rest, c: F.when(
+        F.ascii(c) < 58, (rest * 10 + F.ascii(c) - 48) % 97).otherwise((rest * 100 + F.ascii(c) - 55) % 97)) == 1
+
+
+def _format_vote(kind: str, variant: bool, value: Column, passes: Column) -> Column:
+    if kind in CHECKED:
+        return F.lit(0) if variant else F.when(passes, 1).otherwise(-1)
+    return F.when(value.rlike(SECRET_FORMAT) if kind == "secret" else _account_check(value), 1).otherwise(-1)
+
+
 def _running(values: Column) -> Column:
     """Running totals before each element and after the last."""
     start = F.array(F.lit(0).cast("long"))
@@ -121,12 +148,13 @@ def _matches(docs: DataFrame, name: str, pattern: str, mark: str | None) -> Data
 def _judged(kind: str, variant: bool, span: Column) -> Column:
     """A candidate with the labelers' votes: 1 for, -1 against, 0 for none."""
     value, before = span["value"], span["before"]
+    edge = r"[\p{L}\p{N}]" if kind == "secret" else EDGE
     passes = F.lit(False) if variant else _passes(kind, value)
     votes = {
-        "format": F.lit(0) if variant else F.when(passes, 1).otherwise(-1),
+        "format": _format_vote(kind, variant, value, passes),
         "gazetteer": F.when(value.rlike(GAZETTEER[kind]), 1).otherwise(-1),
         "context": F.when(before.rlike(HINTS[kind]), 1).when(before.rlike(DOUBTS), -1).otherwise(0),
-        "edges": F.when(before.rlike(r"[\p{L}\p{N}_\"'=/]\z") | span["after"].rlike(r"[\p{L}\p{N}_\"'=/]"), -1)
+        "edges": F.when(before.rlike(edge + r"\z") | span["after"].rlike(edge), -1)
                   .otherwise(1),
     }
     return F.struct(span["start"].alias("start"), span["end"].alias("end"), F.lit(kind).alias("kind"),
@@ -134,20 +162,22 @@ def _judged(kind: str, variant: bool, span: Column) -> Column:
 
 
 def candidates(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``candidates``: spans by kind and start, with the labelers' votes."""
+    """Add ``_candidates``: spans by kind and start, with the labelers' votes."""
     docs = docs.withColumn("_text", F.coalesce(F.col(text), F.lit("")))
     found = []
     for kind in KINDS:
-        docs = _matches(docs, f"_{kind}", PATTERNS[kind], MARKS.get(kind))
-        spans = F.transform(f"_{kind}", lambda s: _judged(kind, False, s))
-        spans = F.coalesce(spans, F.array())
+        spans = None
+        if kind in PATTERNS:
+            docs = _matches(docs, f"_{kind}", PATTERNS[kind], MARKS.get(kind))
+            spans = F.coalesce(F.transform(f"_{kind}", lambda s: _judged(kind, False, s)), F.array())
         if kind in VARIANTS:
             docs = _matches(docs, f"_{kind}_variant", VARIANTS[kind], None)
             more = F.transform(f"_{kind}_variant", lambda s: _judged(kind, True, s))
-            spans = F.array_sort(F.concat(spans, F.coalesce(more, F.array())))
+            more = F.coalesce(more, F.array())
+            spans = more if spans is None else F.array_sort(F.concat(spans, more))
         found.append(spans)
     extra = [c for c in docs.columns if c in {f"_{k}{v}" for k in KINDS for v in ("", "_variant")}]
-    return docs.withColumn("candidates", F.concat(*found)).drop("_text", *extra)
+    return docs.withColumn("_candidates", F.concat(*found)).drop("_text", *extra)
 
 
 @dataclass(frozen=True)
@@ -191,7 +221,7 @@ def fit_spans(docs: DataFrame, text: str = "text") -> SpanClassifier:
     """Estimate the labelers' reliabilities on all candidates of ``docs`` and train the classifier."""
     counted = (candidates(docs.select(F.col(text).alias("text")))
                # Not plain explode: its filter for empty arrays would find all candidates twice more.
-               .select(F.explode_outer("candidates").alias("c")).where("c is not null")
+               .select(F.explode_outer("_candidates").alias("c")).where("c is not null")
                .groupBy("c.kind", *(f"c.{name}" for name in LABELERS)).agg(F.count(F.lit(1)).alias("n"))
                .orderBy("kind", *LABELERS).collect())
     if not counted:
@@ -212,22 +242,22 @@ def fit_spans(docs: DataFrame, text: str = "text") -> SpanClassifier:
 
 
 def find_personal_data(docs: DataFrame, classifier: SpanClassifier, *, sure: float = 0.9,
-                       text: str = "text") -> DataFrame:
-    """Add ``spans``: ``start, end, kind, base`` of each span, by kind (as in KINDS) and start.
+                       text: str = "text", to: str = "spans") -> DataFrame:
+    """Add a column ``to``: ``start, end, kind, base`` of each span, by kind (as in KINDS) and start.
 
     Offsets count code points; ``end`` is exclusive.  ``base`` tells whether the
     kind's own check is passed; other candidates are in if the classifier gives
     them a chance of ``sure`` or more.  A null text has no spans.  Rows and
-    other columns stay as they are, but for a column named ``spans``.
+    other columns stay as they are, but for a column already named ``to``.
     """
     limit = math.log(sure / (1 - sure))
-    wanted = F.filter("candidates", lambda s: s["base"] | (classifier.log_odds(s) >= limit))
-    return (candidates(docs, text).withColumn("spans", F.transform(wanted, lambda s: F.struct(
-        *(s[name].alias(name) for name in ("start", "end", "kind", "base"))))).drop("candidates"))
+    wanted = F.filter("_candidates", lambda s: s["base"] | (classifier.log_odds(s) >= limit))
+    return (candidates(docs, text).withColumn(to, F.transform(wanted, lambda s: F.struct(
+        *(s[name].alias(name) for name in ("start", "end", "kind", "base"))))).drop("_candidates"))
 
 
 def redact(docs: DataFrame, text: str = "text", spans: str = "spans") -> DataFrame:
-    """Put ``<email>``, ``<ip>``, ``<card>`` or ``<phone>`` in the place of each span.
+    """Put the kind, such as ``<email>`` or ``<secret>``, in the place of each span.
 
     Of spans that overlap, the one that starts first gives the placeholder; all their text goes.
     """

@@ -11,6 +11,8 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
+import pyarrow as pa
+
 # Characters of text split at a time; bounds the memory that segments take.
 BLOCK_CHARS = 2_000_000
 _TWO_WHITE = re.compile(r"\s\s")
@@ -54,6 +56,12 @@ class SegmentTable(dict):
         super().__init__()
         self.encode, self.max_chars, self.chars, self.frequent = encode, max_chars, 0, {}
 
+    def forget(self) -> None:
+        """Give the memory back.  Tasks end with this, since Spark keeps their Python workers for later stages."""
+        self.clear()
+        self.frequent, self.chars = {}, 0
+        pa.default_memory_pool().release_unused()
+
     def keep(self, frequent: dict) -> None:
         """Set the entries that always stay."""
         self.frequent = frequent

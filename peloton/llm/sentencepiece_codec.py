@@ -145,6 +145,7 @@ def encode(docs: DataFrame, model_path: str, doc_id: str = "doc_id", text: str =
                 found = pd.DataFrame(codec.encode(block), columns=["ids", "parity", "round_trip"])
                 found.insert(0, "doc_id", ids.to_numpy())
                 yield found
+        codec.table.forget()
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()

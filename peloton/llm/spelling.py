@@ -68,7 +68,8 @@ class WordIndex:
 
     def encode(self, words: list[str], width: int) -> np.ndarray:
         """One row of letter numbers per word, between two delimiters; -1 for letters that the text lacks."""
-        data = np.frombuffer("".join([f"\n{word}\n".ljust(width + 2, "\n") for word in words]).encode("utf-32-le"), "<u4")
+        padded = "".join([f"\n{word}\n".ljust(width + 2, "\n") for word in words])
+        data = np.frombuffer(padded.encode("utf-32-le"), "<u4")
         at = np.minimum(np.searchsorted(self.letters, data), len(self.letters) - 1)
         return np.where(self.letters[at] == data, at, -1).reshape(len(words), -1)
 
@@ -223,9 +224,9 @@ def _search(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def near_words(words: DataFrame, *, unit_words: int = 8192) -> DataFrame:
-    """``word, near, near_n`` for all words of ``words (word, n)`` that are one inserted, deleted or replaced letter apart.
+    """``word, near, near_n`` for all pairs of ``words (word, n)`` that are one letter apart.
 
-    Each pair comes up in both orders.  Words are distinct and not null, and
+    That letter is inserted, deleted or replaced.  Each pair comes up in both orders.  Words are distinct and not null, and
     have at least two letters.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -262,7 +263,8 @@ def spelling_variants(words: DataFrame, *, ratio: int = 10, unit_words: int = 81
         F.count(F.lit(1)).alias("n_near"), F.min(F.struct(-F.col("near_n"), "near")).alias("best"))
     is_variant = -F.col("best.col1") >= ratio * F.col("n")
     found = cut_lineage(words.join(best, "word", "left").select(
-        "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(is_variant, F.col("best.near")).alias("form"),
+        "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
+        F.when(is_variant, F.col("best.near")).alias("form"),
         F.when(is_variant, -F.col("best.col1")).alias("form_n")))
 
     # Every form is at least ``ratio`` times as frequent, which bounds the way to the root; each turn doubles the steps.
@@ -270,6 +272,7 @@ def spelling_variants(words: DataFrame, *, ratio: int = 10, unit_words: int = 81
     roots = found.where("form is not null").select("word", F.col("form").alias("root"))
     for _ in range(math.ceil(math.log2(1 + math.log(most, ratio)))):
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        roots = cut_lineage(roots.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root")))
+        roots = cut_lineage(roots.join(further, "root", "left")
+                            .select("word", F.coalesce("next", "root").alias("root")))
     return found.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n",
                                                     "n_near", "form_n")

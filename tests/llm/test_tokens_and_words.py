@@ -77,7 +77,7 @@ def brute_alignment(text, a_tokenizer, b_tokenizer):
 
 
 def byte_characters():
-    """The character for each byte in byte-level vocabularies: printable Latin-1 ones as they are, others from U+0100."""
+    """The character for each byte in byte-level vocabularies: printable Latin-1 ones stay, others follow from U+0100."""
     own, out, spare = {*range(33, 127), *range(161, 173), *range(174, 256)}, [], 256
     for byte in range(256):
         out.append(chr(byte if byte in own else spare))
