@@ -6,11 +6,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from peloton.functions import race_date
 from peloton.operators import profile as P
 from peloton.plans.inputs import rider_infos
-from peloton.sources.tables import read_source, try_read, union_by_name, read_stored
+from peloton.sources.csv_files import load_csv_folder
+from peloton.sources.tables import header_of, read_source, read_stored, try_read, union_by_name
 
 RESULT_NUMERIC = ["source_row", "gc", "age", "uci_points", "points", "circuit", "race_id", "stage_number"]
 HIST_BINS_RESULTS = {"age": 20, "uci_points": 30, "gc": 50}
@@ -279,6 +281,32 @@ def profile_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.profile_table(read_stored(spark, source_dir, "stage_results"), ["source_file", "source_row"])
 
 
+def summarize_csv_folder(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Stack all CSV files below ``folder``, their layouts unknown, and describe the columns.
+
+    The stacked table goes to ``out``/rows with every value kept and the report
+    on each file to ``out``/report.  One row per header: ``column, type, n_files,
+    n_values, n_distinct``.  ``type`` is the narrowest that holds all values;
+    only text columns have a number of distinct values.
+    """
+    rows, _ = load_csv_folder(spark, folder, out, unnamed="Unnamed: 0", find_types=True)
+    fields = [f for f in rows.schema.fields if f.name != "source_file"]
+    headers = {f.name: header_of(f) for f in fields}
+    if not fields:
+        return spark.createDataFrame([], "column string, type string, n_files bigint, n_values bigint, n_distinct bigint")
+    counted = rows.agg(*(F.count(P.q(f.name)).alias(f"n_{i}") for i, f in enumerate(fields)))
+    texts = [f.name for f in fields if isinstance(f.dataType, T.StringType)]
+    distinct = P.distinct_counts(rows, texts).select(F.col("column").alias("name"), "n_distinct")
+    files = spark.read.parquet(f"{out}/report").where("status = 'read'").select(F.explode("headers").alias("column"))
+    columns = counted.select(F.inline(F.array(*(F.struct(
+        F.lit(f.name).alias("name"), F.lit(headers[f.name]).alias("column"),
+        F.lit(f.dataType.simpleString()).alias("type"), F.col(f"n_{i}").alias("n_values"))
+        for i, f in enumerate(fields)))))
+    return (columns.join(files.groupBy("column").agg(F.count(F.lit(1)).alias("n_files")), "column", "left")
+            .join(distinct, "name", "left")
+            .select("column", "type", F.coalesce("n_files", F.lit(0)).alias("n_files"), "n_values", "n_distinct"))
+
+
 PROFILE_SOURCES = ["stage_results", "rider_infos", "rider_urls", "team_urls", "results_export"]
 SHEETS = ["rider_infos", "rider_urls", "team_urls", "stage_results"]
 

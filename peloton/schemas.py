@@ -92,6 +92,11 @@ SOURCES = {
 RESULT_VALUE_COLUMNS = [f.name for f in STAGE_RESULTS.fields
                         if f.name not in ("source_file", "source_row", "scraped_at")]
 
+# Headers of the season sheets as CSV files, in the order of RESULT_VALUE_COLUMNS.
+SHEET_HEADERS = ["Rnk", "GC", "Timelag", "BiB", "Rider", "Age", "Team", "UCI", "Pnt", "Time", "Circuit", "Race_Name",
+                 "Stage_Name", "Date", "Stage_Type", "Start", "Finish", "Race_ID", "Stage#", "Length", "Category",
+                 "Race_url", "Stage_url"]
+
 # Dictionary keys of the rider sheet and the columns they expand into.
 PPS_KEYS = {
     "One day races": "pps_one_day",

@@ -86,6 +86,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(d)
 
 
+def new_table(spark: SparkSession) -> str:
+    """A path in the shared folder that no other table has."""
+    return "/".join([shared_dir(spark), "peloton", "tables", uuid.uuid4().hex])
+
+
 def cut_lineage(df):
     """Materialise a DataFrame as a Parquet table in the shared checkpoint folder.
 
@@ -94,6 +99,6 @@ def cut_lineage(df):
     folder; nothing is ever removed here.
     """
     spark = df.sparkSession
-    path = "/".join([shared_dir(spark), "peloton", "tables", uuid.uuid4().hex])
+    path = new_table(spark)
     df.write.parquet(path)
     return spark.read.parquet(path)

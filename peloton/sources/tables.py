@@ -8,6 +8,7 @@ prunes columns and receives pushed-down filters.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,20 +58,71 @@ def unseasoned_rows(spark: SparkSession, source_dir: str) -> DataFrame:
               .groupBy("source_file").agg(F.count(F.lit(1)).alias("n_rows")))
 
 
+def column_names(headers: Iterable[str]) -> dict[str, str]:
+    """A column name for every header; headers that differ only by case get different ones.
+
+    Spark takes ``team`` and ``Team`` for one column.  Of such headers the last
+    in code-point order, which has most small letters, keeps its name; the
+    others get a number: ``Team_2``.
+    """
+    names, taken = {}, {header.lower() for header in headers}
+    for header in sorted(set(headers), reverse=True):
+        name, number = header, 2
+        if header.lower() in {known.lower() for known in names}:
+            while f"{header}_{number}".lower() in taken:
+                number += 1
+            name = f"{header}_{number}"
+            taken.add(name.lower())
+        names[header] = name
+    return names
+
+
+def header_of(field: T.StructField) -> str:
+    """The name that a column had in its source, whatever it is called now."""
+    return (field.metadata or {}).get("header", field.name)
+
+
+def pick(df: DataFrame, headers: dict[str, str], schema: T.StructType) -> DataFrame:
+    """The columns with these original headers, exactly, under their names in ``schema``; missing ones are null."""
+    there = {header_of(field): field.name for field in df.schema.fields}
+    return df.select(*((F.col(f"`{there[header]}`") if header in there else F.lit(None)).cast(schema[name].dataType).alias(name)
+                       for header, name in headers.items()))
+
+
+def _common_type(types: list[T.DataType]) -> T.DataType:
+    """The type that holds all values: numbers widen to numbers, anything else that clashes to text."""
+    whole = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+    if len(set(types)) == 1:
+        return types[0]
+    if all(isinstance(t, whole) for t in types):
+        return T.LongType()
+    # A double can't hold every 64-bit integer, so long columns beside doubles become text.
+    if all(isinstance(t, (*whole[:3], T.FloatType, T.DoubleType)) for t in types):
+        return T.DoubleType()
+    return T.StringType()
+
+
 def union_by_name(frames: list[DataFrame]) -> DataFrame:
-    """Stack tables of differing layouts by exact column name.
+    """Stack tables of differing layouts by exact column name, without losing values.
 
-    Missing columns become null.  Spark matches names case-insensitively by
-    default, so names that differ only by case are rejected here rather than
-    silently merged.
+    Missing columns become null.  Names that differ only by case stay apart
+    (see :func:`column_names`); :func:`header_of` tells the original one.
+    Columns whose types clash are widened, to text if need be.
     """
-    seen: dict[str, str] = {}
+    types: dict[str, list[T.DataType]] = {}
     for df in frames:
-        for c in df.columns:
-            other = seen.setdefault(c.lower(), c)
-            if other != c:
-                raise ValueError(f"columns {other!r} and {c!r} differ only by case; rename one")
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+        for field in df.schema.fields:
+            types.setdefault(header_of(field), []).append(field.dataType)
+    names = column_names(types)
+
+    def aligned(df: DataFrame) -> DataFrame:
+        there = {header_of(field): field.name for field in df.schema.fields}
+        return df.select(*(
+            (F.col(f"`{there[header]}`") if header in there else F.lit(None)).cast(_common_type(kinds))
+            .alias(names[header], metadata={"header": header} if names[header] != header else {})
+            for header, kinds in types.items()))
+
+    return reduce(DataFrame.union, map(aligned, frames))
 
 
 SHEET_SOURCES = ["rider_infos", "rider_urls", "team_urls", "stage_results"]

@@ -1,8 +1,13 @@
 """CSV folders: differing layouts, odd text and broken files."""
 
+import pytest
 from pyspark.sql import types as T
 
+from peloton.operators.constraints import ConstraintViolation
+from peloton.plans.profiling import summarize_csv_folder
+from peloton.plans.warehouse import csv_to_warehouse
 from peloton.sources.csv_files import load_csv_folder
+from peloton.sources.tables import header_of, union_by_name
 
 
 def test_layouts_text_and_broken_files(spark, tmp_path):
@@ -31,3 +36,59 @@ def test_layouts_text_and_broken_files(spark, tmp_path):
         "long.csv": ("failed", None), "wrong.csv": ("failed", None), "empty.csv": ("failed", None),
         "twice.csv": ("failed", None)}
     assert "1,B,2,3" in told["long.csv"].message and "many" in told["wrong.csv"].message
+
+
+def write(folder, files):
+    for name, text in files.items():
+        path = folder / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)
+    return str(folder)
+
+
+def test_names_differing_by_case_and_clashing_types_lose_nothing(spark, tmp_path):
+    folder = write(tmp_path / "in", {  # made-up sheets
+        "riders.csv": ",team,bib,height\n0,X,7,1.80\n",
+        "deep/results.csv": ",Team,bib,TEAM\n1,Y,#12,Z\n2,,007,\n",
+        "none.csv": ",team\n",
+    })
+    rows, _ = load_csv_folder(spark, folder, str(tmp_path / "out"), unnamed="n", find_types=True)
+    assert {header_of(f): (f.name, f.dataType.simpleString()) for f in rows.schema.fields if f.name != "source_file"} == {
+        "n": ("n", "bigint"), "team": ("team", "string"), "Team": ("Team_2", "string"), "TEAM": ("TEAM_3", "string"),
+        "bib": ("bib", "string"), "height": ("height", "double")}
+    got = {(r.n, r.team, r.Team_2, r.TEAM_3, r.bib, r.height) for r in rows.collect()}
+    assert got == {(0, "X", None, None, "7", 1.8), (1, None, "Y", "Z", "#12", None), (2, None, None, None, "007", None)}
+
+
+def test_folder_summary(spark, tmp_path):
+    folder = write(tmp_path / "in", {"a.csv": ",team,x\n0,X,1\n1,X,\n", "b/b.csv": ",Team,x\n0,Y,2.5\n",
+                                     "c.csv": ",x\n0,1,2\n"})  # the last one is broken
+    found = summarize_csv_folder(spark, folder, str(tmp_path / "out"))
+    assert {tuple(r) for r in found.collect()} == {
+        ("Unnamed: 0", "bigint", 2, 3, None), ("team", "string", 1, 2, 1), ("Team", "string", 1, 1, 1),
+        ("x", "double", 2, 2, None)}
+
+
+def test_warehouse_from_csv_files(spark, tmp_path):
+    folder = write(tmp_path / "in", {  # made-up riders and results
+        "rider_infos.csv": ",fullname,team,birthdate\n0,LI Bo,now,1990-01-01\n",
+        "Results2014CatWT.csv": ",Rider,Rnk,Team,Stage#\n0,LI Bo,1,then,3\n1,XU Al,DNF,,3\n",
+        "Results2012CatWT.csv": ",Stage#,Rnk,Rider,Team\n0,9,2,LI Bo,first\n",
+    })
+    found = csv_to_warehouse(spark, folder, str(tmp_path / "out"))
+    assert found.columns[:3] == ["id", "Rnk", "GC"] and found.columns[-1] == "rider_id"
+    rows = [(r.id, r.Rnk, r.Rider, r.Team, r.Stage_Number, r.rider_id is not None) for r in found.collect()]
+    assert sorted(rows) == [(1, "2", "LI Bo", "first", 9, True), (2, "1", "LI Bo", "then", 3, True),
+                            (3, "DNF", "XU Al", None, 3, False)]
+    write(tmp_path / "in", {"rider_infos.csv": ",fullname,team,birthdate\n0,LI Bo,now,\n"})
+    with pytest.raises(ConstraintViolation, match="birthdate_null"):
+        csv_to_warehouse(spark, folder, str(tmp_path / "out"))
+    assert spark.read.parquet(f"{tmp_path}/out/race_results").count() == 3
+
+
+def test_stacked_tables_widen_clashing_types(spark):
+    a = spark.createDataFrame([(1, 2, 3)], "x int, y int, Name long")
+    b = spark.createDataFrame([("t", 2.5, "n")], "x string, y double, name string")
+    found = union_by_name([a, b])
+    assert found.columns == ["x", "y", "Name_2", "name"]
+    assert {tuple(r) for r in found.collect()} == {("1", 2.0, 3, None), ("t", 2.5, None, "n")}
