@@ -40,6 +40,36 @@ def expand_attributes(df: DataFrame, cast: str = "double", pps: str = "pps",
     return parsed.select(*df.columns, *cols)
 
 
+def dictionary_keys(df: DataFrame, column: str) -> list[str]:
+    """All keys that the dictionary texts of a column hold in any row, sorted.
+
+    Tasks reduce their rows to distinct keys, so the driver receives only those.
+    """
+    keys = df.select(F.explode(F.map_keys(parse_dict(column))).alias("key")).distinct()
+    return sorted(row.key for row in keys.collect())
+
+
+def expand_dictionary(df: DataFrame, column: str, keys: list[str] | None = None) -> DataFrame:
+    """Add one text column per key of a dictionary column, named ``<column>_<key>``.
+
+    Without ``keys`` these are the keys found anywhere in the column.  Absent
+    keys and malformed texts give null.  Names that differ only by case, or that
+    the table has already, get a number.
+    """
+    keys = dictionary_keys(df, column) if keys is None else keys
+    taken, names = {name.lower() for name in df.columns}, []
+    for key in keys:
+        name, number = f"{column}_{key}", 2
+        while name.lower() in taken:
+            name, number = f"{column}_{key}_{number}", number + 1
+        taken.add(name.lower())
+        names.append(name)
+    values = F.when(F.col(column).isNotNull(), parse_dict(column))
+    return (df.withColumn("_values", values)
+            .select(*(F.col(f"`{name}`") for name in df.columns),
+                    *(F.try_element_at("_values", F.lit(key)).alias(name) for key, name in zip(keys, names))))
+
+
 def attach_rider_id(results: DataFrame, riders: DataFrame,
                     name_col: str = "rider") -> DataFrame:
     """Left join results to rider keys on exact name; unmatched rows keep a null id.

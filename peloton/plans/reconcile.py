@@ -61,8 +61,7 @@ SELECT coalesce(sum(na * nb), 0)::BIGINT AS matched_rows FROM a JOIN b
 def reconcile_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per check: counts, column sets, name overlaps and key matches."""
     a, b = _sides(spark, source_dir)
-    cmp = R.compare_tables(a, b)
-    counts = cmp.groupBy().agg(
+    counts = compare_tables(spark, source_dir).groupBy().agg(
         F.first("rows_a").alias("rows_a"), F.first("rows_b").alias("rows_b"),
         F.count_if(F.col("side") == "both").alias("columns_both"),
         F.count_if(F.col("side") == "only_a").alias("columns_only_a"),

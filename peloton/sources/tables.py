@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,6 +51,28 @@ def season_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     return df.where(F.col("season").isNotNull()).select(*cols)
 
 
+def season_scan_to(spark: SparkSession, source_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Write :func:`season_scan` to ``out``/rows and, in the same pass, count what it leaves out.
+
+    Returns the stored rows and a report of one row, also in ``out``/report:
+    ``n_rows, n_without_season, sheets_without_season``.
+    """
+    df = with_season(read_source(spark, source_dir, "stage_results"))
+    kept, dropped = Observation("kept"), Observation("dropped")
+    seasoned = F.col("season").isNotNull()
+    rows = (df.observe(kept, F.count_if(seasoned).alias("n_rows"))
+            .observe(dropped, F.count_if(~seasoned).alias("n_rows"),
+                     F.coalesce(F.array_sort(F.collect_set(F.when(~seasoned, F.coalesce("source_file", F.lit(""))))),
+                                F.array()).alias("sheets"))
+            .where(seasoned).select("season", *schemas.STAGE_RESULTS.names))
+    rows.write.parquet(f"{out}/rows")
+    report = spark.createDataFrame(
+        [(kept.get["n_rows"], dropped.get["n_rows"], list(dropped.get["sheets"]))],
+        "n_rows bigint, n_without_season bigint, sheets_without_season array<string>")
+    report.write.parquet(f"{out}/report")
+    return spark.read.parquet(f"{out}/rows"), spark.read.parquet(f"{out}/report")
+
+
 def unseasoned_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report of result rows whose sheet name yields no season, per sheet."""
     df = with_season(read_source(spark, source_dir, "stage_results"))

@@ -3,6 +3,7 @@
 import unicodedata
 
 
+from peloton.operators.riders import expand_dictionary
 from peloton import schemas
 from peloton.operators import cleaning as C
 
@@ -59,3 +60,13 @@ def test_one_hot_drops_first_level(spark):
     out = C.one_hot(df, "t", C.distinct_levels(df, "t"))
     assert out.columns == ["t", "t_RR", "t_TTT"]
     assert [tuple(r) for r in out.collect()] == [("RR", 1, 0), ("ITT", 0, 0), (None, 0, 0), ("TTT", 0, 1)]
+
+
+def test_keys_seen_anywhere_become_columns(spark):
+    texts = ["{'GC': '7'}", "{'New key': 'x|y', 'gc': '1'}", "{'cut': '", "{}", None]  # made-up dictionaries
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, pps string")
+    found = expand_dictionary(df, "pps")
+    assert found.columns == ["i", "pps", "pps_GC", "pps_New key", "pps_gc_2"]
+    assert [tuple(r)[2:] for r in found.orderBy("i").collect()] == [
+        ("7", None, None), (None, "x|y", "1"), *[(None, None, None)] * 3]
+    assert expand_dictionary(df, "pps", ["New key"]).columns == ["i", "pps", "pps_New key"]

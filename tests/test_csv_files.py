@@ -48,14 +48,14 @@ def write(folder, files):
 
 def test_names_differing_by_case_and_clashing_types_lose_nothing(spark, tmp_path):
     folder = write(tmp_path / "in", {  # made-up sheets
-        "riders.csv": ",team,bib,height\n0,X,7,1.80\n",
+        "riders.csv": ",team,bib,height,age\n0,X,7,1.80,30\n",
         "deep/results.csv": ",Team,bib,TEAM\n1,Y,#12,Z\n2,,007,\n",
         "none.csv": ",team\n",
     })
     rows, _ = load_csv_folder(spark, folder, str(tmp_path / "out"), unnamed="n", find_types=True)
     assert {header_of(f): (f.name, f.dataType.simpleString()) for f in rows.schema.fields if f.name != "source_file"} == {
         "n": ("n", "bigint"), "team": ("team", "string"), "Team": ("Team_2", "string"), "TEAM": ("TEAM_3", "string"),
-        "bib": ("bib", "string"), "height": ("height", "double")}
+        "bib": ("bib", "string"), "height": ("height", "double"), "age": ("age", "bigint")}
     got = {(r.n, r.team, r.Team_2, r.TEAM_3, r.bib, r.height) for r in rows.collect()}
     assert got == {(0, "X", None, None, "7", 1.8), (1, None, "Y", "Z", "#12", None), (2, None, None, None, "007", None)}
 

@@ -129,3 +129,25 @@ def test_incremental_load_takes_a_season_and_riders_that_arrive_later(spark, sf_
     assert done.agg(F.min("id"), F.max("id"), F.count_distinct("id")).first() == (1, done.count(), done.count())
     late = names.where("source_row % 2 = 1").select("fullname").distinct()
     assert done.where("season = 2015 and rider_id is not null").join(late, done.rider == late.fullname).count() > 0
+
+
+def test_season_scan_reports_what_it_leaves_out(spark, sf_dir, tmp_path):
+    from peloton.sources.tables import read_source, season_scan_to
+
+    sheets = read_source(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "stage_results")
+    odd = sheets.limit(7).withColumn("source_file", F.lit("notes.csv"))  # made up: a sheet without a season
+    sheets.union(odd).write.parquet(f"{tmp_path}/in/stage_results.parquet")
+    rows, report = season_scan_to(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert rows.count() == sheets.count() and rows.where("season is null").count() == 0
+    assert [tuple(r) for r in report.collect()] == [(sheets.count(), 7, ["notes.csv"])]
+
+
+def test_reconciliation_counts_the_columns_that_are_stored(spark, tmp_path):
+    from peloton.plans.reconcile import reconcile_sources
+
+    full = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    for name in ("stage_results", "results_export"):
+        df = spark.read.parquet(f"{full}/{name}.parquet")
+        df.withColumnRenamed("category", f"category_{name}").write.parquet(f"{tmp_path}/{name}.parquet")
+    found = {r.check: r.value for r in reconcile_sources(spark, str(tmp_path)).collect()}
+    assert (found["columns_both"], found["columns_only_a"], found["columns_only_b"]) == (22, 4, 2)
