@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from peloton import schemas
 from peloton.functions import race_date
 from peloton.operators import profile as P
+from peloton.operators import reconcile as R
 from peloton.plans.inputs import rider_infos
+from peloton.session import cut_lineage
 from peloton.sources.csv_files import load_csv_folder
-from peloton.sources.tables import header_of, read_source, read_stored, try_read, union_by_name
+from peloton.sources.tables import header_of, read_source, read_stored, table_names, union_by_name
 
 RESULT_NUMERIC = ["source_row", "gc", "age", "uci_points", "points", "circuit", "race_id", "stage_number"]
 HIST_BINS_RESULTS = {"age": 20, "uci_points": 30, "gc": 50}
@@ -311,32 +315,64 @@ PROFILE_SOURCES = ["stage_results", "rider_infos", "rider_urls", "team_urls", "r
 SHEETS = ["rider_infos", "rider_urls", "team_urls", "stage_results"]
 
 
-def profile_sources(spark: SparkSession, source_dir: str,
-                    names: list[str] | None = None) -> DataFrame:
+def _attempt(build: Callable[[], DataFrame]) -> tuple[DataFrame | None, str | None]:
+    """The stored result of a job and None, or None and the whole error, such as that of a damaged data page."""
+    try:
+        return cut_lineage(build()), None
+    except Exception as exc:  # a failing source is reported, not fatal
+        return None, f"{type(exc).__name__}: {exc}"
+
+
+def _open(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """A source table with its declared types, or any other table with its stored ones."""
+    known = name in schemas.SOURCES
+    return read_source(spark, source_dir, name) if known else read_stored(spark, source_dir, name)
+
+
+def profile_sources(spark: SparkSession, source_dir: str, names: list[str] | None = PROFILE_SOURCES) -> DataFrame:
     """Profile every source alone and all sheets stacked by column name.
 
-    A source that cannot be read yields one 'failed' status row and the
-    others are still profiled.
+    ``names`` None takes all tables that the folder holds.  A source that can't
+    be read to its end yields one 'failed' status row with the whole error, and
+    the others are still profiled.
     """
-    names = names or PROFILE_SOURCES
-    status_schema = "source string, section string, column string, metric string, value double, text string"
-    frames, parts, status = {}, [], []
+    def profile(name: str, df: DataFrame) -> DataFrame:
+        order = [P.q(c).asc_nulls_first() for c in df.columns]
+        return P.profile_table(df, order).select(F.lit(name).alias("source"), "*")
+
+    names = table_names(spark, source_dir) if names is None else names
+    parts, status, sheets = [], [], []
     for name in names:
-        df, err = try_read(spark, source_dir, name)
-        if df is not None:
-            try:
-                df.limit(1).collect()  # surfaces unreadable files before profiling
-            except Exception as exc:  # reported, not fatal
-                df, err = None, f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"
-        status.append((name, "status", None, "ok" if df is not None else "failed", None, err))
-        if df is not None:
-            frames[name] = df
-    sheets = [frames[n] for n in SHEETS if n in frames]
+        part, error = _attempt(lambda: profile(name, _open(spark, source_dir, name)))
+        status.append((name, "status", None, "failed" if error else "ok", None, error))
+        if part is not None:
+            parts.append(part)
+            sheets += [_open(spark, source_dir, name)] if name in SHEETS else []
     if sheets:
-        frames["all_sheets"] = union_by_name(sheets)
+        parts.append(profile("all_sheets", union_by_name(sheets)))
         status.append(("all_sheets", "status", None, "ok", None, None))
-    for name, df in frames.items():
-        order = [P.q(c).asc_nulls_first() for c in df.columns]
-        parts.append(P.profile_table(df, order).select(F.lit(name).alias("source"), "*"))
-    parts.append(spark.createDataFrame(status, status_schema))
+    parts.append(spark.createDataFrame(
+        status, "source string, section string, column string, metric string, value double, text string"))
     return reduce(DataFrame.unionByName, parts)
+
+
+def find_table_links(spark: SparkSession, source_dir: str, out: str) -> DataFrame:
+    """Columns of different tables in a folder that share values, to see which can be joined.
+
+    Returns ``table_a, column_a, table_b, column_b, n_values, n_shared,
+    max_rows_b`` (see :func:`peloton.operators.reconcile.column_links`).
+    ``out``/report has the rows and columns of each table found, or its whole error.
+    """
+    counts, report = [], []
+    for name in table_names(spark, source_dir):
+        found, error = _attempt(lambda: R.column_values(read_stored(spark, source_dir, name), name))
+        if error is None:
+            stored = read_stored(spark, source_dir, name)
+            report.append((name, stored.count(), len(stored.columns), None))
+            counts.append(found)
+        else:
+            report.append((name, None, None, error))
+    spark.createDataFrame(report, "table string, n_rows bigint, n_columns int, message string").write.parquet(
+        f"{out}/report")
+    empty = spark.createDataFrame([], "table string, kind string, column string, value string, n bigint")
+    return R.column_links(reduce(DataFrame.unionByName, counts, empty))

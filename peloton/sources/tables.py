@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -150,6 +151,14 @@ def union_by_name(frames: list[DataFrame]) -> DataFrame:
 SHEET_SOURCES = ["rider_infos", "rider_urls", "team_urls", "stage_results"]
 
 
+def table_names(spark: SparkSession, source_dir: str) -> list[str]:
+    """The tables in a folder, each a file or folder named ``<name>.parquet``.  Nothing but the listing is read."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source_dir).inputFiles())
+    parts = {part for path in files for part in unquote(path).split("/") if part.endswith(".parquet")
+             and not part.startswith("part-")}
+    return sorted(part.removesuffix(".parquet") for part in parts)
+
+
 def try_read(spark: SparkSession, source_dir: str, name: str):
     """(DataFrame, None) when every file of the source can be opened, else (None, message)."""
     try:

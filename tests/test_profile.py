@@ -112,3 +112,28 @@ def test_profile_table_sections_agree(spark, sf_dir):
     assert shape == {"n_rows": float(read_source(spark, sf_dir, "stage_results").count()), "n_cols": 26.0}
     sample = prof.where("section = 'sample' and column = 'source_row'").orderBy("metric").collect()
     assert [r.text for r in sample] == [str(r.source_row) for r in profiling.head_rows(spark, sf_dir).collect()]
+
+
+def test_tables_are_found_and_a_damaged_one_is_reported_whole(spark, tmp_path):
+    from peloton.plans.profiling import find_table_links, profile_sources
+
+    teams = spark.createDataFrame([(1, "A"), (2, "B"), (3, None)], "team_id long, name string")
+    riders = spark.createDataFrame([(10, 1, "B"), (11, 1, "b"), (12, 2, "1")], "id long, team long, home string")
+    teams.write.parquet(f"{tmp_path}/in/teams.parquet")
+    riders.coalesce(1).write.option("compression", "none").parquet(f"{tmp_path}/in/riders.parquet")
+    riders.coalesce(1).write.option("compression", "none").parquet(f"{tmp_path}/in/torn.parquet")
+    torn = next((tmp_path / "in" / "torn.parquet").glob("part-*.parquet"))
+    data = torn.read_bytes()
+    torn.write_bytes(data[:4] + b"\xff" * 60 + data[64:])  # made up: the footer is whole, a data page isn't
+    for path in (tmp_path / "in" / "torn.parquet").glob(".*.crc"):
+        path.unlink()
+    links = {tuple(r) for r in find_table_links(spark, f"{tmp_path}/in", f"{tmp_path}/out").collect()}
+    assert links == {("riders", "team", "teams", "team_id", 2, 2, 1), ("teams", "team_id", "riders", "team", 3, 2, 2),
+                     ("riders", "home", "teams", "name", 3, 1, 1), ("teams", "name", "riders", "home", 2, 1, 1)}
+    report = {r.table: (r.n_rows, r.n_columns) for r in spark.read.parquet(f"{tmp_path}/out/report").collect()}
+    assert report == {"teams": (3, 2), "riders": (3, 3), "torn": (None, None)}
+    found = profile_sources(spark, f"{tmp_path}/in", None)
+    status = {r.source: (r.metric, r.text) for r in found.where("section = 'status'").collect()}
+    assert {name: metric for name, (metric, _) in status.items()} == {"riders": "ok", "teams": "ok", "torn": "failed"}
+    assert "torn.parquet" in status["torn"][1]
+    assert found.where("source = 'torn' and section <> 'status'").count() == 0
