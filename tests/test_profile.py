@@ -137,3 +137,22 @@ def test_tables_are_found_and_a_damaged_one_is_reported_whole(spark, tmp_path):
     assert {name: metric for name, (metric, _) in status.items()} == {"riders": "ok", "teams": "ok", "torn": "failed"}
     assert "torn.parquet" in status["torn"][1]
     assert found.where("source = 'torn' and section <> 'status'").count() == 0
+
+
+@pytest.mark.parametrize("max_rows", [100_000, 50])
+def test_quartiles_of_close_values_are_exact_and_never_sorted_in_one_task(spark, max_rows):
+    from peloton.operators import quantiles as Q
+
+    rng = np.random.default_rng(3)
+    groups = {"ids": 1e9 + np.arange(20_000), "close": 1 + rng.random(5000) * 1e-13, "same": np.full(3000, 7.5),
+              "signs": np.r_[-rng.random(999) - 1, 0.0, rng.random(1000) + 1, np.inf]}
+    rows = [(name, float(v)) for name, values in groups.items() for v in values]
+    table = spark.createDataFrame(rows, "name string, x double")
+    found = {r["name"]: tuple(r)[2:] for r in Q.exact_quantiles(table, ["name"], "x", [0.25, 0.5, 0.9],
+                                                               max_rows=max_rows).collect()}
+    for name, values in groups.items():
+        assert found[name] == pytest.approx(np.quantile(values, [0.25, 0.5, 0.9]), rel=1e-15), name
+    whole = [{"name": "ids", "_lo": 1e9, "_hi": 1e9 + 19_999, "_c": 20_000, "_qi": 0, "_side": 0, "_rin": 5001}]
+    values = table.withColumnRenamed("x", "_v")
+    (left,) = Q.narrow(values, whole, ["name"], [table.schema["name"]], 50)
+    assert left["_c"] <= 50 and left["_lo"] <= 1e9 + 5000 <= left["_hi"]
