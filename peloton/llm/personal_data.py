@@ -42,12 +42,15 @@ VARIANTS = {
     "email": r"\b[A-Za-z0-9._%+-]{1,64}+ ?[\[(]at[\])] ?[A-Za-z0-9-]{1,63}+"
              r"(?: ?(?:\.|[\[(]dot[\])]) ?[A-Za-z0-9-]{1,63}+){1,5}+(?!@)",
     "phone": r"(?<![0-9+().-])(?<![0-9][ -])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![ .-]?[0-9])",
-    "secret": r"(?i)(?<=(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)[\"']?\s?[:=]\s?[\"']?)"
+    # First what rules out most places at little cost, then the name of the value.
+    "secret": r"(?i)(?<=[:=]\s?[\"']?)"
+              r"(?<=(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)[\"']?\s?[:=]\s?[\"']?)"
               r"(?<![A-Z0-9+/_.~$!-])[A-Z0-9+/_.~$!-]{8,500}+",
-    "account": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+    "account": r"[A-Z]{2}[0-9]{2}(?<![A-Za-z0-9].{4})(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
 }
 SECRET_FORMAT = r"\A(?=.*[0-9])(?=.*[A-Za-z]).{10,}\z"
-MARKS = {"email": "@", "phone": "+"}  # characters without which a pattern can't match
+MARKS = {"email": ["@"], "phone": ["+"]}  # texts without any of these can't match the pattern
+VARIANT_MARKS = {"secret": ["password", "passwd", "pwd", "secret", "token", "key"]}  # in any case of letters
 GAZETTEER = {
     "email": r"(?i)(com|org|net|edu|gov|info|io|co|uk|de|fr|es|it|nl|eu|ch|at|be|pl|us|ca|au|jp|in|br)\z",
     "ip": r"\A(?!0|127\.|255\.|22[4-9]\.|2[3-4][0-9]\.)",
@@ -117,13 +120,17 @@ def _starts(lengths: Column, group: int = 256) -> Column:
         F.slice(_running(p["g"]), 1, F.size(p["g"])), lambda v: v + p["s"])))
 
 
-def _matches(docs: DataFrame, name: str, pattern: str, mark: str | None) -> DataFrame:
+def _matches(docs: DataFrame, name: str, pattern: str, marks: list[str] | None,
+             any_case: bool = False) -> DataFrame:
     """Add ``name``: each match with its value, offsets in code points and surroundings.
 
     The pieces between matches give the offsets and the surroundings.
     """
     text = F.col("_text")
-    there = text.rlike(pattern) if mark is None else text.contains(mark) & text.rlike(pattern)
+    there = text.rlike(pattern)
+    if marks:
+        searched = F.lower(text) if any_case else text
+        there = reduce(Column.__or__, [searched.contains(mark) for mark in marks]) & there
     cut = F.when(there, F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("values"),
                                  F.split(text, pattern, -1).alias("pieces")))
     docs = docs.withColumn("_cut", cut)
@@ -171,7 +178,7 @@ def candidates(docs: DataFrame, text: str = "text") -> DataFrame:
             docs = _matches(docs, f"_{kind}", PATTERNS[kind], MARKS.get(kind))
             spans = F.coalesce(F.transform(f"_{kind}", lambda s: _judged(kind, False, s)), F.array())
         if kind in VARIANTS:
-            docs = _matches(docs, f"_{kind}_variant", VARIANTS[kind], None)
+            docs = _matches(docs, f"_{kind}_variant", VARIANTS[kind], VARIANT_MARKS.get(kind), any_case=True)
             more = F.transform(f"_{kind}_variant", lambda s: _judged(kind, True, s))
             more = F.coalesce(more, F.array())
             spans = more if spans is None else F.array_sort(F.concat(spans, more))
