@@ -241,14 +241,18 @@ def histogram(long_df: DataFrame, bins: dict[str, int]) -> DataFrame:
                         F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
 
 
+# Bandwidths beyond which a normal kernel is left out: exp(-9 ** 2 / 2) is below 3e-18.
+KERNEL_REACH = 9.0
+
+
 def density_curve(long_df: DataFrame, bins: dict[str, int], grid: int = 200) -> DataFrame:
     """Gaussian kernel density on ``grid`` points per variable, Scott-style bandwidth.
 
     h = s * n^(-1/5) with s the sample deviation; ``scaled`` multiplies the
     density by n and the histogram bin width.  Values are first collapsed
-    to (value, count), and each distinct value emits its contribution to the
-    ``grid`` points, which are then summed per point.  Variables with n < 2
-    or s = 0 give no rows.
+    to (value, count); each distinct value then adds to the grid points within
+    ``KERNEL_REACH`` bandwidths, beyond which it would change no density by
+    1e-17 of its peak.  Variables with n < 2 or s = 0 give no rows.
     """
     spark = long_df.sparkSession
     vals = long_df.where(F.col("value").isNotNull() & ~F.isnan("value"))
@@ -258,17 +262,24 @@ def density_curve(long_df: DataFrame, bins: dict[str, int], grid: int = 200) ->
              .withColumn("h", F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
              .withColumn("w", (F.col("hi") - F.col("lo")) / F.col("bins")))
     distinct = vals.groupBy("variable", "value").agg(F.count(F.lit(1)).alias("c"))
-    points = F.transform(
-        F.sequence(F.lit(0), F.lit(grid - 1)),
-        lambda i: F.struct(i.alias("i"),
-                           (F.col("lo") + i * (F.col("hi") - F.col("lo")) / F.lit(grid - 1)).alias("x")))
-    contrib = (distinct.join(F.broadcast(stats), "variable")
-               .select("variable", "value", "c", "n", "h", "w", F.explode(points).alias("p"))
-               .select("variable", F.col("p.i").alias("i"), F.col("p.x").alias("x"), "n", "h", "w",
-                       (F.col("c") * F.exp(-0.5 * F.pow((F.col("p.x") - F.col("value")) / F.col("h"), 2))
-                        ).alias("k")))
+    last = grid - 1
+
+    def place(value: Column) -> Column:
+        """Where a value lies on the grid, from 0 to ``last``."""
+        steps = (value - F.col("lo")) * last / (F.col("hi") - F.col("lo"))
+        return F.greatest(F.lit(0.0), F.least(F.lit(float(last)), steps))
+
+    reach = F.lit(KERNEL_REACH) * F.col("h")
+    near = F.sequence(F.floor(place(F.col("value") - reach)).cast("int"),
+                      F.ceil(place(F.col("value") + reach)).cast("int"))
+    x = F.col("lo") + F.col("i") * (F.col("hi") - F.col("lo")) / F.lit(last)
+    kernel = F.col("c") * F.exp(-0.5 * F.pow((x - F.col("value")) / F.col("h"), 2))
+    contrib = (distinct.join(F.broadcast(stats), "variable").withColumn("i", F.explode(near))
+               .select("variable", "i", kernel.alias("k")))
+    empty = stats.select("variable", F.explode(F.sequence(F.lit(0), F.lit(last))).alias("i"), F.lit(0.0).alias("k"))
+    summed = (contrib.union(empty).groupBy("variable", "i").agg(F.sum("k").alias("k"))
+              .join(F.broadcast(stats), "variable").withColumn("x", x))
     norm = 1.0 / (2.0 * 3.141592653589793) ** 0.5
-    summed = contrib.groupBy("variable", "i", "x", "n", "h", "w").agg(F.sum("k").alias("k"))
     dens = F.col("k") * F.lit(norm) / (F.col("n") * F.col("h"))
     return summed.select("variable", F.col("i").cast("int"), "x", dens.alias("density"),
                          (dens * F.col("n") * F.col("w")).alias("scaled"))

@@ -11,13 +11,16 @@ keeps a sort-merge join (with skew splitting for hot names).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peloton import schemas
 from peloton.functions import dict_value, rider_key
 from peloton.functions.parsing import parse_dict
 
+# Names shared by several riders that may be broadcast: a few megabytes.
+SHARED_NAMES = 50_000
+
 
 def riders_table(rider_infos: DataFrame) -> DataFrame:
     """The keyed riders table: rider_id first, sheet values unchanged."""
@@ -80,6 +83,22 @@ def attach_rider_id(results: DataFrame, riders: DataFrame,
     return results.join(keys, results[name_col] == keys["_name"], "left").drop("_name")
 
 
+def rows_per_bucket(results: DataFrame, riders: DataFrame, bucket: Column, name_col: str = "rider") -> DataFrame:
+    """How many rows :func:`attach_rider_id` gives per bucket (``_bucket, _n``), without that join.
+
+    Every result row counts once, and once more for each further rider of its
+    name.  Only names that riders share are looked up; they are broadcast if
+    there are no more than ``SHARED_NAMES``.
+    """
+    rows = results.select(bucket.alias("_bucket"), F.col(name_col).alias("_name"))
+    shared = (riders.where("fullname is not null").groupBy(F.col("fullname").alias("_name"))
+              .agg((F.count(F.lit(1)) - 1).alias("_n")).where("_n > 0"))
+    few = shared.limit(SHARED_NAMES + 1).count() <= SHARED_NAMES
+    further = rows.join(F.broadcast(shared) if few else shared, "_name").select("_bucket", "_n")
+    return (rows.select("_bucket", F.lit(1).cast("long").alias("_n")).union(further)
+            .groupBy("_bucket").agg(F.sum("_n").alias("_n")))
+
+
 def enrich_results(results: DataFrame, riders_expanded: DataFrame,
                    rider_cols: list[str], name_col: str = "rider") -> DataFrame:
     """Inner join results to rider attributes on exact name.

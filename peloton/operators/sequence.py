@@ -21,15 +21,17 @@ HASH_SHIFT = 44
 
 
 def dense_ids(df: DataFrame, order_by: list[Column], bucket: Column,
-              id_col: str = "id", start: int | Column = 1) -> DataFrame:
+              id_col: str = "id", start: int | Column = 1, counts: DataFrame | None = None) -> DataFrame:
     """Number rows ``start, start+1, ...`` in the order of ``order_by``.
 
     ``bucket`` must be non-decreasing along ``order_by`` (a coarse prefix of
     the order).  Rows still tied after ``order_by`` are numbered
-    consecutively in an arbitrary order.
+    consecutively in an arbitrary order.  ``counts`` (``_bucket, _n``) spares
+    counting ``df`` where the rows per bucket can be had more cheaply.
     """
     b = df.withColumn("_bucket", bucket)
-    counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    if counts is None:
+        counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

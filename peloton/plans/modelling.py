@@ -30,7 +30,8 @@ from peloton.operators.quantiles import exact_quantiles
 from peloton.operators.sequence import first_k_by_hash, row_hash
 from peloton.plans.inputs import RESULTS_CTE, results, riders_expanded
 from peloton.session import cut_lineage, new_folder, run_dir, work_dir
-from peloton.sources import sinks
+from peloton.sources import sinks, versions
+from peloton.sources.tables import source_path
 
 SEED = 12
 TEST_FRACTION = 0.2
@@ -44,12 +45,13 @@ def training_rows(spark: SparkSession, source_dir: str, n: int = 30) -> DataFram
 
 
 def training_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The top-30 model table, persisted once per application for the model jobs."""
-    path = run_dir(spark, source_dir, "training_table")
-    if not sinks.table_exists(spark, f"{path}/_done"):
-        sinks.replace_table(training_rows(spark, source_dir), f"{path}/rows")
-        spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(f"{path}/_done")
-    return spark.read.parquet(f"{path}/rows").select(*TABLE_COLUMNS)
+    """The top-30 model table, stored once per application and again whenever a source file has changed."""
+    root = run_dir(spark, source_dir, "training_table")
+    source = versions.file_marks(spark, *(source_path(source_dir, name) for name in ("stage_results", "rider_infos")))
+    last = versions.published(spark, root)
+    folder = last.folder if last and last.source == source else versions.replace_tables(
+        spark, root, lambda new: sinks.replace_table(training_rows(spark, source_dir), new), source)
+    return spark.read.parquet(folder).select(*TABLE_COLUMNS)
 
 
 def _dict(col: str, key: str) -> str:

@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Layout version of the stored state; a change of layout starts fresh state.
-STATE_VERSION = 1
+STATE_VERSION = 2
 
 
 # Session settings recommended for these jobs.  Static size estimates can

@@ -11,6 +11,7 @@ from peloton import schemas
 from peloton.model import logistic as LR
 from peloton.model import metrics as M
 from peloton.plans import modelling
+from peloton.sources.tables import read_source
 
 from conftest import assert_same, duck
 
@@ -130,3 +131,17 @@ def test_balanced_sample(spark, sf_dir, table):
     zeros = table.where("label = 0").count()
     assert out.where("label = 1").count() == ones
     assert out.where("label = 0").count() == min(ones, zeros)
+
+
+def test_training_table_is_renewed_when_its_source_changes(spark, sf_dir, tmp_path):
+    src = str(tmp_path)
+    sheets = read_source(spark, sf_dir, "stage_results")
+    read_source(spark, sf_dir, "rider_infos").write.parquet(f"{src}/rider_infos.parquet")
+    late = F.col("source_file").contains("2017")
+    sheets.where(~late).write.parquet(f"{src}/stage_results.parquet")
+    before = modelling.training_table(spark, src)
+    n, files = before.count(), before.inputFiles()
+    assert modelling.training_table(spark, src).inputFiles() == files  # nothing has changed
+    sheets.where(late).write.mode("append").parquet(f"{src}/stage_results.parquet")
+    after = modelling.training_table(spark, src)
+    assert after.where("season = 2017").count() > 0 and after.count() > n

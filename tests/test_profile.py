@@ -156,3 +156,15 @@ def test_quartiles_of_close_values_are_exact_and_never_sorted_in_one_task(spark,
     values = table.withColumnRenamed("x", "_v")
     (left,) = Q.narrow(values, whole, ["name"], [table.schema["name"]], 50)
     assert left["_c"] <= 50 and left["_lo"] <= 1e9 + 5000 <= left["_hi"]
+
+
+def test_density_leaves_out_far_grid_points_only(spark):
+    rng = np.random.default_rng(3)
+    values = np.r_[rng.normal(0, 1, 4000), [400.0, 401.0]]  # a gap of many bandwidths
+    long = spark.createDataFrame([("v", float(v)) for v in values], "variable string, value double")
+    got = sorted(P.density_curve(long, {"v": 10}).collect(), key=lambda r: r.i)
+    x = np.linspace(values.min(), values.max(), 200)
+    h = values.std(ddof=1) * len(values) ** -0.2
+    want = np.exp(-0.5 * ((x[:, None] - values) / h) ** 2).sum(axis=1) / (len(values) * h * np.sqrt(2 * np.pi))
+    assert [r.i for r in got] == list(range(200))
+    assert np.abs(np.array([r.density for r in got]) - want).max() < 1e-12

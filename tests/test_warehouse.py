@@ -7,7 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from peloton.operators import constraints as C
+from peloton.operators import riders as R
+from peloton.operators.sequence import dense_ids
+from peloton.plans import inputs
 from peloton.plans import warehouse as W
+from peloton.sources import versions
 
 from conftest import assert_same, duck
 
@@ -25,7 +29,44 @@ def test_build_round_trip_and_rerun(spark, sf_dir):
     again = W.build_warehouse_to(spark, sf_dir, root)
     assert again.count() == n
     assert again.agg(F.min("id"), F.max("id"), F.count_distinct("id")).first() == (1, n, n)
-    assert os.path.isdir(os.path.join(root, "race_results", "season=2017"))
+    folder = versions.published(spark, root).folder
+    assert os.path.isdir(os.path.join(folder, "race_results", "season=2017"))
+
+
+def test_reruns_leave_two_versions_and_a_failed_run_changes_nothing(spark, sf_dir):
+    root, riders, results = fresh("wh-"), inputs.riders(spark, sf_dir), inputs.results(spark, sf_dir)
+    for rows in (100, 90, 80, 70):
+        out = W.write_warehouse(riders, results.where(F.col("source_row") < rows), root)
+    seen = out.count()
+    assert {f for f in os.listdir(root) if not f.startswith(".")} == {"odd", "even", "published"}
+
+    def stop(folder):
+        riders.write.mode("overwrite").parquet(f"{folder}/riders")
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        versions.replace_tables(spark, root, stop)
+    repeated = riders.union(riders.limit(1))
+    with pytest.raises(C.ConstraintViolation):
+        W.write_warehouse(repeated, results, root)
+    stored_riders, stored = W.read_warehouse(spark, root)
+    assert stored.count() == seen and stored_riders.count() == riders.count()
+
+
+def test_ids_are_dense_with_shared_names_without_counting_the_join(spark, monkeypatch):
+    # Made-up riders: three share a name, and one has none.
+    riders = spark.createDataFrame([("a", "A"), ("b", "A"), ("c", "A"), ("d", "D"), ("e", None), ("f", None)],
+                                   "rider_id string, fullname string")
+    names = ["A", "D", None, "A", "Z"]
+    rows = spark.createDataFrame([(2012 + i % 2, i, names[i % 5]) for i in range(40)],
+                                 "season int, source_row long, rider string")
+    for limit in (0, R.SHARED_NAMES):
+        monkeypatch.setattr(R, "SHARED_NAMES", limit)
+        counts = R.rows_per_bucket(rows, riders, F.col("season"))
+        joined = R.attach_rider_id(rows, riders)
+        assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, joined.groupBy("season").count().collect()))
+        ids = dense_ids(joined, [F.col("season"), F.col("source_row")], F.col("season"), counts=counts)
+        assert sorted(r.id for r in ids.collect()) == list(range(1, joined.count() + 1))
 
 
 def test_unmatched_plus_pairs_law(spark, sf_dir):
