@@ -25,6 +25,7 @@ from peloton.session import ensure_checkpoint_dir
 STEPS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)  # odd, so each has an inverse modulo 2 ** 64
 BLOCK_CHARS = 2_000_000
 BROADCAST_BYTES = 32 << 20
+LOOKUPS = 1 << 20  # windows that a task looks up at a time
 
 
 @lru_cache(maxsize=4)
@@ -55,8 +56,26 @@ def _unplanes(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
+def _pack(ids: np.ndarray, doc: np.ndarray, place: np.ndarray, codes: np.ndarray) -> tuple[bytes, ...]:
+    """Windows in order of document and place: document ids, windows of each, gaps between places, and codes."""
+    own, first = np.unique(doc, return_index=True)
+    gaps = np.diff(place, prepend=0)
+    gaps[first] = place[first]
+    return ids[own].tobytes(), _planes(np.diff(np.r_[first, len(doc)])), _planes(gaps), _planes(codes)
+
+
+def _unpack(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document id, place and code of each window of packed rows."""
+    ids, places = [], []
+    for own, counts, gaps, _ in rows:
+        count, total = _unplanes(counts), np.cumsum(_unplanes(gaps), dtype=np.int64)
+        ids.append(np.repeat(np.frombuffer(own, np.int64), count))
+        places.append(total - np.repeat(np.r_[0, total[np.cumsum(count)[:-1] - 1]], count))
+    return np.concatenate(ids), np.concatenate(places), np.concatenate([_unplanes(row[3]) for row in rows])
+
+
 def _lookups(docs: DataFrame, block: int, n_buckets: int) -> DataFrame:
-    """Every window of ``block`` words, packed by bucket: document ids, windows of each, gaps and codes."""
+    """Every window of ``block`` words, packed by bucket; anchors are also packed on their own, as ``kind`` 0."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids, at = batch["doc_id"].to_numpy(np.int64), 0
@@ -76,53 +95,97 @@ def _lookups(docs: DataFrame, block: int, n_buckets: int) -> DataFrame:
                 rows = []
                 for b in np.flatnonzero(edges[1:] > edges[:-1]):
                     part = slice(edges[b], edges[b + 1])
-                    own, first = np.unique(doc[part], return_index=True)
-                    gaps = np.diff(place[part], prepend=0)
-                    gaps[first] = place[part][first]
-                    rows.append((int(b), ids[at + own].tobytes(),
-                                 _planes(np.diff(np.r_[first, edges[b + 1] - edges[b]])),
-                                 _planes(gaps), _planes(codes[part])))
-                yield pd.DataFrame(rows, columns=["bucket", "ids", "counts", "gaps", "codes"])
+                    window = doc[part], place[part], codes[part]
+                    anchor = window[1] % block == 0
+                    if anchor.any():
+                        rows.append((int(b), 0, *_pack(ids[at:], *(values[anchor] for values in window))))
+                    rows.append((int(b), 1, *_pack(ids[at:], *window)))
+                yield pd.DataFrame(rows, columns=["bucket", "kind", "ids", "counts", "gaps", "codes"])
                 at += len(texts)
 
-    return docs.mapInPandas(run, "bucket int, ids binary, counts binary, gaps binary, codes binary")
+    return docs.mapInPandas(run, "bucket int, kind int, ids binary, counts binary, gaps binary, codes binary")
 
 
-def _anchored(lookups: DataFrame, block: int) -> DataFrame:
-    """Which blocks of each document hold a window found as an anchor: ``doc_id, part, bits``, 64 blocks a part."""
-    def hits(rows: list[tuple]) -> pd.DataFrame:
-        counts = [_unplanes(r[1]) for r in rows]
-        known, ids = np.unique(np.concatenate([np.frombuffer(r[0], np.int64) for r in rows]), return_inverse=True)
-        ids = np.repeat(ids.astype(np.int32), np.concatenate(counts))
-        places = []
-        for count, row in zip(counts, rows):
-            total = np.cumsum(_unplanes(row[2]), dtype=np.int64)
-            ends = np.cumsum(count)
-            places.append((total - np.repeat(np.r_[0, total[ends[:-1] - 1]], count)).astype(np.int32))
-        place, codes = np.concatenate(places), np.concatenate([_unplanes(r[3]) for r in rows])
-        order = np.argsort(codes)
-        codes, ids, place = codes[order], ids[order], place[order]
+class _Anchors:
+    """The anchors of one bucket, and which of them windows of other documents have.
+
+    Holds one entry per anchor code, however many documents share it.
+    """
+
+    def __init__(self, block: int):
+        self.block = block
+        self.codes = np.zeros(0, np.uint32)
+        self.low = self.high = np.zeros(0, np.int64)  # smallest and largest id of a document with this anchor
+        self.shared = np.zeros(0, bool)
+        self.waiting: list[np.ndarray] = []
+
+    def add(self, rows: list[tuple]) -> None:
+        ids, _, codes = _unpack(rows)
+        codes, low, high = np.r_[self.codes, codes], np.r_[self.low, ids], np.r_[self.high, ids]
+        order = np.argsort(codes, kind="stable")
+        codes = codes[order]
         starts = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
-        found = np.maximum.reduceat(ids, starts) > np.minimum.reduceat(ids, starts)
-        found &= np.logical_or.reduceat(place % block == 0, starts)
-        found = np.repeat(found, np.diff(np.r_[starts, len(codes)]))
-        cell = place[found].astype(np.int64) // block
-        return pd.DataFrame({"doc_id": known[ids[found]], "part": cell // 64,
+        self.codes = codes[starts]
+        self.low, self.high = np.minimum.reduceat(low[order], starts), np.maximum.reduceat(high[order], starts)
+        self.shared = self.low < self.high
+
+    def look_up(self, rows: list[tuple]) -> pd.DataFrame:
+        """Windows that are an anchor of another document; a document's own anchors wait for :meth:`rest`."""
+        ids, place, codes = _unpack(rows)
+        if not len(self.codes):
+            return self._cells(ids[:0], place[:0])
+        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        known = np.flatnonzero(self.codes[at] == codes)
+        ids, cell, at = ids[known], place[known] // self.block, at[known]
+        self.shared[at[self.low[at] != ids]] = True
+        found = self.shared[at]
+        self.waiting.append(np.unique(np.stack([at[~found], ids[~found], cell[~found]]), axis=1))
+        return self._cells(ids[found], cell[found])
+
+    def rest(self) -> pd.DataFrame:
+        at, ids, cell = np.concatenate([np.zeros((3, 0), np.int64), *self.waiting], axis=1)
+        found = self.shared[at]
+        return self._cells(ids[found], cell[found])
+
+    @staticmethod
+    def _cells(ids: np.ndarray, cell: np.ndarray) -> pd.DataFrame:
+        return pd.DataFrame({"doc_id": ids, "part": cell // 64,
                              "bits": np.left_shift(np.int64(1), cell % 64)}).drop_duplicates()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bucket, held = None, []
+
+def _anchored(lookups: DataFrame, block: int) -> DataFrame:
+    """Which blocks of each document hold a window found as an anchor: ``doc_id, part, bits``, 64 blocks a part.
+
+    A task reads a bucket's anchors first and then its lookups, a bounded
+    number at a time, so a passage that very many documents share takes no more memory.
+    """
+    def groups(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, int, list[tuple]]]:
+        """Rows of one bucket and kind, with about ``LOOKUPS`` windows at most."""
+        key, held, size = None, [], 0
         for batch in batches:
-            for b, *row in batch.itertuples(index=False):
-                if b != bucket and held:
-                    yield hits(held)
-                    held = []
-                bucket = b
+            for bucket, kind, *row in batch.itertuples(index=False):
+                if held and ((bucket, kind) != key or size > LOOKUPS):
+                    yield *key, held
+                    held, size = [], 0
+                key = bucket, kind
                 held.append(row)
+                size += len(row[3]) // 4
         if held:
-            yield hits(held)
+            yield *key, held
 
-    return (lookups.repartition("bucket").sortWithinPartitions("bucket")
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, anchors = None, _Anchors(block)
+        for bucket, kind, rows in groups(batches):
+            if bucket != current:
+                yield anchors.rest()
+                current, anchors = bucket, _Anchors(block)
+            if kind == 0:
+                anchors.add(rows)
+            else:
+                yield anchors.look_up(rows)
+        yield anchors.rest()
+
+    return (lookups.repartition("bucket").sortWithinPartitions("bucket", "kind")
             .mapInPandas(run, "doc_id long, part long, bits long")
             .groupBy("doc_id", "part").agg(F.bit_or("bits").alias("bits")))
 
@@ -189,7 +252,12 @@ def cut_repeats(docs: DataFrame, *, width: int = 50, doc_id: str = "doc_id", tex
     """The documents without their repeated passages, with all columns.
 
     Texts without any stay as they are; documents of which nothing is left go.
+    Columns may have any names.
     """
+    names = docs.columns
+    own = {name.lower(): f"c{i}" for i, name in enumerate(names)}
+    docs, doc_id, text = docs.toDF(*own.values()), own[doc_id.lower()], own[text.lower()]
+
     @F.pandas_udf("string")
     def kept(texts: pd.Series, copies: pd.Series, parts: pd.Series) -> pd.Series:
         return pd.Series([_cut(*row, width)[2] for row in zip(texts, copies, parts)])
@@ -198,7 +266,7 @@ def cut_repeats(docs: DataFrame, *, width: int = 50, doc_id: str = "doc_id", tex
     touched = F.col("_copy").isNotNull() | F.col("_parts").isNotNull()
     return (marked.where(~touched).select(docs.columns)
             .union(marked.where(touched).withColumn(text, kept("_text", "_copy", "_parts")).where(F.col(text) != "")
-                   .select(docs.columns)))
+                   .select(docs.columns)).toDF(*names))
 
 
 def _cut(text: str, copy, parts, width: int) -> tuple[int, int, str]:
