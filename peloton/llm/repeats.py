@@ -25,6 +25,7 @@ from peloton.session import ensure_checkpoint_dir
 STEPS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)  # odd, so each has an inverse modulo 2 ** 64
 BLOCK_CHARS = 2_000_000
 BROADCAST_BYTES = 32 << 20
+HOT_SHARE = 2000
 LOOKUPS = 1 << 20  # windows that a task looks up at a time
 
 
@@ -223,6 +224,24 @@ def _long_windows(candidates: DataFrame, block: int, width: int) -> DataFrame:
     return candidates.mapInPandas(run, "a long, b long, doc_id long, mark long, start long")
 
 
+def _later(windows: DataFrame) -> DataFrame:
+    """The windows that a document with a smaller id has too.
+
+    Codes with over a ``HOT_SHARE``-th of all windows can't be more than that in number, so they
+    are looked up by broadcast; their windows then spread over all tasks of the join for the rest.
+    """
+    earliest = (windows.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
+                                              F.count(F.lit(1)).alias("n"))
+                .where("first < last").drop("last").checkpoint())
+    total = earliest.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    hot = F.col("n") * HOT_SHARE > total
+    marked = windows.join(F.broadcast(earliest.where(hot).select("a", "b", F.col("first").alias("hot"))),
+                          ["a", "b"], "left")
+    spread = marked.withColumn("a", F.when(F.col("hot").isNull(), F.col("a")).otherwise(F.xxhash64("doc_id", "start")))
+    return (spread.join(earliest.where(~hot).select("a", "b", "first"), ["a", "b"], "left")
+            .where(F.col("doc_id") > F.coalesce("hot", "first")))
+
+
 def remove_repeats(docs: DataFrame, *, width: int = 50, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per input row: ``doc_id, n_words, n_removed, kept``.
 
@@ -308,9 +327,7 @@ def _with_repeats(docs: DataFrame, width: int, doc_id: str, text: str) -> DataFr
     n_buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), chars // 8_000_000)
     anchored = _anchored(_lookups(single.select("doc_id", "text"), block, n_buckets), block)
     windows = _long_windows(_attach(single, anchored, ["doc_id"], "inner", "parts"), block, width)
-    earliest = (windows.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                .where("first < last").drop("last"))
-    repeated = (windows.join(earliest, ["a", "b"]).where("doc_id > first")
+    repeated = (_later(windows)
                 .select(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark"), "start")
                 .groupBy("_id", "_mark", F.expr("start div 64").alias("part"))
                 .agg(F.bit_or(F.expr("shiftleft(1L, cast(start % 64 as int))")).alias("bits")))
