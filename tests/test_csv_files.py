@@ -5,7 +5,7 @@ from pyspark.sql import types as T
 
 from peloton.operators.constraints import ConstraintViolation
 from peloton.plans.profiling import summarize_csv_folder
-from peloton.plans.warehouse import csv_to_warehouse
+from peloton.plans.warehouse import csv_to_warehouse, read_warehouse
 from peloton.sources.csv_files import load_csv_folder
 from peloton.sources.tables import header_of, union_by_name
 
@@ -46,6 +46,23 @@ def write(folder, files):
     return str(folder)
 
 
+def test_tasks_share_a_file_without_quoted_line_breaks(spark, tmp_path):
+    long = "".join(f'{i},"LI, ""Bo"" {i}",\n' for i in range(20_000))  # made-up riders
+    folder = write(tmp_path / "in", {"long.csv": ",rider,team\n" + long, "breaks.csv": ',rider,team\n0,"A\nB",x\n1,C, y\n'})
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        rows, report = load_csv_folder(spark, folder, str(tmp_path / "out"), {"source_row": T.LongType()})
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert {(r.source_file, r.status, r.n_rows) for r in report.collect()} == {
+        ("long.csv", "read", 20_000), ("breaks.csv", "read", 2)}
+    assert {(r.source_row, r.rider, r.team) for r in rows.collect()} == {
+        *((i, f'LI, "Bo" {i}', None) for i in range(20_000)), (0, "A\nB", "x"), (1, "C", " y")}
+    parsed = spark.read.parquet(f"{tmp_path}/out/parsed").where("_path like '%long.csv'")
+    assert parsed.select("_metadata.file_path").distinct().count() > 5
+
+
 def test_names_differing_by_case_and_clashing_types_lose_nothing(spark, tmp_path):
     folder = write(tmp_path / "in", {  # made-up sheets
         "riders.csv": ",team,bib,height,age\n0,X,7,1.80,30\n",
@@ -83,7 +100,7 @@ def test_warehouse_from_csv_files(spark, tmp_path):
     write(tmp_path / "in", {"rider_infos.csv": ",fullname,team,birthdate\n0,LI Bo,now,\n"})
     with pytest.raises(ConstraintViolation, match="birthdate_null"):
         csv_to_warehouse(spark, folder, str(tmp_path / "out"))
-    assert spark.read.parquet(f"{tmp_path}/out/race_results").count() == 3
+    assert read_warehouse(spark, f"{tmp_path}/out")[1].count() == 3
 
 
 def test_stacked_tables_widen_clashing_types(spark):
