@@ -68,6 +68,17 @@ def test_totals_equal_matrix_row_sums(spark, sf_dir):
     assert joined.where(F.col("t").isNull() | F.col("points").isNull()).count() == 0
 
 
+def test_matrix_is_widened_a_few_riders_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(H, "MATRIX_CELLS", 12)
+    df = spark.createDataFrame([(2017, f"r{i}", race, p) for i in range(9) for race, p in (
+        ("A", float(i)), ("A", 1.0), (f"`{i % 3}`", None), ("Z", 5.0))], "season int, rider string, race_name string, points double")
+    matrix = H.points_matrix(df, 2017, ["A", "`0`", "`1`", "`2`"])
+    assert matrix.columns == ["rider", "A", "`0`", "`1`", "`2`"]
+    assert sorted(tuple(r) for r in matrix.collect()) == [
+        (f"r{i}", i + 1.0, *(0.0 if i % 3 == k else None for k in range(3))) for i in range(9)]
+    assert "pivotfirst" not in matrix._jdf.queryExecution().toString().lower()
+
+
 def test_per_season_sum_law(spark, sf_dir):
     from peloton.plans import history
     a = history.season_totals(spark, sf_dir).groupBy("season").agg(F.sum("points").alias("a"))
