@@ -14,12 +14,18 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peloton.session import cut_lineage
 
-STAGE_KEY = ["race_url", "stage_url", "date_raw"]
+STAGE_KEY = ["stage"]
+
+
+def stage_id() -> Column:
+    """A stage's race, address and date as one digest of 16 bytes, so that shuffles carry no long texts; null if one is."""
+    texts = [F.col(c) for c in ("race_url", "stage_url", "date_raw")]
+    return F.unhex(F.md5(F.concat(*(part for t in texts for part in (F.length(t).cast("string"), F.lit(":"), t)))))
 
 
 def actual_scores(finishers: DataFrame, period_col: str) -> DataFrame:
