@@ -5,6 +5,7 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from peloton import schemas
@@ -145,3 +146,19 @@ def test_training_table_is_renewed_when_its_source_changes(spark, sf_dir, tmp_pa
     sheets.where(late).write.mode("append").parquet(f"{src}/stage_results.parquet")
     after = modelling.training_table(spark, src)
     assert after.where("season = 2017").count() > 0 and after.count() > n
+
+
+@pytest.fixture
+def observed(spark):
+    """The session after it has observed a query."""
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("id").alias("n")).collect()
+    assert seen.get["n"] == 3
+    return spark
+
+
+def test_new_model_scores_after_an_observed_query(observed):
+    rows = observed.createDataFrame([(i, i % 2, float(i % 3), float(i)) for i in range(12)],
+                                    "k int, label int, a double, b double")
+    scored = LR.score(LR.fit(rows, ["a", "b"]), rows, ["k"])
+    assert sum(r.n for r in M.confusion_matrix(scored).collect()) == 12
