@@ -162,3 +162,9 @@ def test_new_model_scores_after_an_observed_query(observed):
                                     "k int, label int, a double, b double")
     scored = LR.score(LR.fit(rows, ["a", "b"]), rows, ["k"])
     assert sum(r.n for r in M.confusion_matrix(scored).collect()) == 12
+
+
+def test_top10_comparison_runs_after_an_observed_query(observed, sf_dir):
+    rows = {r.approach: r for r in modelling.top10_model_vs_uci_baseline(observed, sf_dir).collect()}
+    assert set(rows) == {"logistic_top10", "uci_points_baseline"}
+    assert rows["logistic_top10"].support == rows["uci_points_baseline"].support > 0
