@@ -168,3 +168,10 @@ def test_top10_comparison_runs_after_an_observed_query(observed, sf_dir):
     rows = {r.approach: r for r in modelling.top10_model_vs_uci_baseline(observed, sf_dir).collect()}
     assert set(rows) == {"logistic_top10", "uci_points_baseline"}
     assert rows["logistic_top10"].support == rows["uci_points_baseline"].support > 0
+
+
+def test_gc_regression_trains_its_split_after_an_observed_query(observed, sf_dir, tmp_path):
+    for name in ("stage_results", "rider_infos"):  # a folder without a trained model
+        read_source(observed, sf_dir, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    rows = modelling.gc_regression(observed, str(tmp_path)).collect()
+    assert sum(r.kind == "coefficient" for r in rows) == len(schemas.FEATURES) - 1
