@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from peloton import schemas
 from peloton.functions import length_km, position, race_date, time_seconds
 from peloton.operators import cleaning as C
+from peloton.operators.copies import distinct_rows
 from peloton.operators.riders import enrich_results as enrich, expand_attributes as expand
 from peloton.plans.inputs import RESULTS_CTE, results, rider_infos, riders_expanded
 from peloton.session import cut_lineage, work_dir
@@ -144,7 +145,7 @@ FROM r JOIN x ON x.fullname = r.rider WHERE r.season IS NOT NULL
 
 def deduplicate_results(spark: SparkSession, source_dir: str) -> DataFrame:
     """One copy of each identical result row; near-copies are kept."""
-    return read_source(spark, source_dir, "stage_results").dropDuplicates()
+    return distinct_rows(read_source(spark, source_dir, "stage_results")).drop("copies")
 
 
 DEDUPLICATE_RESULTS_SQL = "SELECT DISTINCT * FROM stage_results"
