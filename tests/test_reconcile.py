@@ -36,3 +36,18 @@ def test_layout_reports_show_the_stored_columns(spark, sf_dir, tmp_path):
     shown = {r[0]: r for r in reconcile.compare_tables(spark, str(tmp_path)).collect()}
     assert "team" not in shown and {"team_of_stage_results", "team_of_results_export"} <= set(shown)
     assert "team_of_stage_results" in str(profiling.table_shape(spark, str(tmp_path)).collect())
+
+
+def test_differences_by_key(spark):
+    columns = "k string, l string, x string, y string, z double"
+    a = [("same", None, "1", None, 0.0), ("same", None, "1", None, 0.0), ("moved", "l", "1", None, 1.0),
+         (None, None, "1", "2", 3.0), ("a", "l", "1", "2", 3.0), ("more", "l", "1", "2", 3.0), ("more", "l", "1", "2", 4.0),
+         ("both", "l", "1", "2", 3.0), ("both", "l", "1", "2", 4.0)]
+    b = [("same", None, "1", None, -0.0), ("moved", "l", None, "1", 1.0), (None, None, "1", "2", None),
+         ("b", "l", "1", "2", 3.0), ("more", "l", "1", "2", 3.0), ("both", "l", "1", "2", 4.0), ("both", "l", "1", "2", 3.0)]
+    found = R.differences(spark.createDataFrame(a, columns), spark.createDataFrame(b, columns), ["k", "l"], ["x", "y", "z"])
+    assert found.columns == ["k", "l", "status", "column", "value_a", "value_b"]
+    assert {tuple(r) for r in found.collect()} == {
+        ("moved", "l", "changed", "x", "1", None), ("moved", "l", "changed", "y", None, "1"),
+        (None, None, "changed", "z", "3.0", None), ("a", "l", "only_a", None, None, None),
+        ("b", "l", "only_b", None, None, None), ("more", "l", "several", None, None, None)}
