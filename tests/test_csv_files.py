@@ -109,3 +109,19 @@ def test_stacked_tables_widen_clashing_types(spark):
     found = union_by_name([a, b])
     assert found.columns == ["x", "y", "Name_2", "name"]
     assert {tuple(r) for r in found.collect()} == {("1", 2.0, 3, None), ("t", 2.5, None, "n")}
+
+
+def test_rows_of_a_file_stay_with_many_tasks(spark, tmp_path):
+    rows = "".join(f"{i},rider {i}\n" for i in range(20_000))  # made-up riders
+    folder = write(tmp_path / "in", {"long.csv": ",rider\n" + rows, "broken.csv": ",rider\n0,A,more\n"})
+    kept = {name: spark.conf.get(name) for name in (
+        "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        loaded, _ = load_csv_folder(spark, folder, str(tmp_path / "out"))
+    finally:
+        for name, value in kept.items():
+            spark.conf.set(name, value)
+    assert loaded.count() == 20_000
+    assert loaded.select("_metadata.file_path").distinct().count() > 3
