@@ -168,3 +168,23 @@ def test_density_leaves_out_far_grid_points_only(spark):
     want = np.exp(-0.5 * ((x[:, None] - values) / h) ** 2).sum(axis=1) / (len(values) * h * np.sqrt(2 * np.pi))
     assert [r.i for r in got] == list(range(200))
     assert np.abs(np.array([r.density for r in got]) - want).max() < 1e-12
+
+
+def test_quantiles_between_few_values_need_no_second_scan(spark):
+    from pyspark.sql import functions as F
+
+    from peloton.operators import quantiles as Q
+
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def value(i):
+        seen.add(1)
+        return float(i % 7)
+
+    table = spark.range(70).select(F.lit("a").alias("k"), value("id").alias("v"))
+    bins = Q.binned_stats(table, ["k"], "v")
+    scanned = seen.value
+    row = Q.exact_quantiles(table, ["k"], "v", [0.25, 0.5], bins=bins).first()
+    assert (row["n"], row["q0"], row["q1"]) == (70, 1.0, 3.0)
+    assert seen.value == scanned > 0
