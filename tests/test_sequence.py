@@ -16,6 +16,12 @@ def test_dense_ids_are_one_to_n_in_order(spark):
     assert keys == sorted(keys)
 
 
+def test_a_long_sheet_is_numbered_by_many_tasks(spark):
+    sheet = spark.range(300_000).select(F.lit(2020).alias("season"), F.col("id").alias("source_row"))
+    largest = sheet.groupBy(S.sheet_bucket().alias("bucket")).count().agg(F.max("count")).first()[0]
+    assert largest <= 20_000
+
+
 def test_dense_ids_ignore_partitioning(spark):
     df = spark.createDataFrame([(2012 + i % 3, i * 7919 % 100003) for i in range(5000)],
                                "season int, source_row long")
