@@ -2,6 +2,8 @@
 
 import numpy as np
 import pytest
+from conftest import canon
+from pyspark.sql import functions as F
 
 from peloton.operators import profile as P
 from peloton.operators.quantiles import exact_quantiles
@@ -139,6 +141,25 @@ def test_tables_are_found_and_a_damaged_one_is_reported_whole(spark, tmp_path):
     assert found.where("source = 'torn' and section <> 'status'").count() == 0
 
 
+def test_stacked_sheets_are_profiled_without_counting_their_values_again(spark, tmp_path, monkeypatch):
+    from peloton.plans.profiling import profile_sources
+    from peloton.sources.tables import read_source, union_by_name
+
+    riders = [(1_000_000_000 + i % 3, f"R{i % 4}", f"rider/{i}") for i in range(20)]
+    teams = [("a.csv", 1_000_000_000 + i, f"team/{i % 2}") for i in range(9)]
+    for name, rows, schema in (("rider_urls", riders, "source_row long, rider_name string, rider_url string"),
+                               ("team_urls", teams, "source_file string, source_row long, team_url string")):
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    names = ["rider_urls", "team_urls"]
+    stacked = union_by_name([read_source(spark, str(tmp_path), name) for name in names])
+    want = P.profile_table(stacked, [F.col(c).asc_nulls_first() for c in stacked.columns]).collect()
+    calls, count = [], P.value_counts
+    monkeypatch.setattr(P, "value_counts", lambda df, cols: calls.append(cols) or count(df, cols))
+    found = profile_sources(spark, str(tmp_path), names).where("source = 'all_sheets' and section <> 'status'")
+    assert canon(found.drop("source").collect()) == canon(want)
+    assert len(calls) == len(names)
+
+
 @pytest.mark.parametrize("max_rows", [100_000, 50])
 def test_quartiles_of_close_values_are_exact_and_never_sorted_in_one_task(spark, max_rows):
     from peloton.operators import quantiles as Q
